@@ -49,6 +49,11 @@ def cleaned_sheet(raw: DataFrame, as_of=ORDER_AS_OF) -> DataFrame:
     return S.clean_lines(S.sheet_lines(raw), as_of)
 
 
+def named_facts_of(raw: DataFrame, as_of=ORDER_AS_OF) -> DataFrame:
+    """Facts of a raw sheet keyed by names (no ids needed)."""
+    return FX.named_facts(S.accepted_lines(cleaned_sheet(raw, as_of)))
+
+
 def _cleaned(spark, data_dir, as_of):
     return cleaned_sheet(raw_sheet(spark, data_dir), as_of)
 

@@ -7,7 +7,7 @@ UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The pandas default NA strings (keep_default_na=True); a sheet cell equal to
@@ -22,12 +22,12 @@ NA_TOKENS = [
 # sign, digits with optional fraction or a leading point, optional exponent.
 PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-# Characters Python's str.strip() removes (str.isspace), as a Java regex class.
+# The characters Python's str.strip() removes (those with str.isspace()).
 UNICODE_SPACE = (
-    "[\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A"
-    "\\u2028\\u2029\\u202F\\u205F\\u3000]"
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
-_STRIP = f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$"
 
 # Largest absolute amount that fits decimal(10,2) is below 10^8.
 MONEY_LIMIT = 100_000_000
@@ -77,42 +77,88 @@ def clean_amount_whole(c: Column) -> Column:
     return F.coalesce(exact.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
-# Order-date layouts in priority order: ISO, then month-first, then day-first.
-# Each may carry a trailing " H:mm:ss". Groups: date parts 1-3, time 5-7.
-_TIME = r"( (\d{1,2}):(\d{2}):(\d{2}))?$"
-DATE_LAYOUTS = [
-    # (name, regex, year group, month group, day group)
-    ("yyyy-M-d", r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TIME, 1, 2, 3),
-    ("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME, 3, 1, 2),
-    ("M.d.yyyy", r"^(\d{1,2})\.(\d{1,2})\.(\d{4})" + _TIME, 3, 1, 2),
-    ("d/M/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TIME, 3, 2, 1),
-    ("d.M.yyyy", r"^(\d{1,2})\.(\d{1,2})\.(\d{4})" + _TIME, 3, 2, 1),
-]
+# Order-date layouts in priority order: ISO yyyy-M-d, then month-first
+# M/d/yyyy and M.d.yyyy, then day-first d/M/yyyy and d.M.yyyy; each may carry
+# a trailing " H:mm:ss". The separator decides the family, so the order only
+# matters within the slash and dot families (month-first wins).
+_TIME = r"( \d{1,2}:\d{2}:\d{2})?$"
+ISO_DATE = r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME
+SLASH_DATE = r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME
+DOT_DATE = r"^\d{1,2}\.\d{1,2}\.\d{4}" + _TIME
+_DATE_PARTS = "[-/.: ]"
+
+
+def date_parts(c: Column) -> Column:
+    """The numeric fields of a date text, split at its separators."""
+    return F.split(c, _DATE_PARTS)
+
 
+def timestamp_from_parts(c: Column, parts: Column) -> Column:
+    """UTC timestamp of a date text given its split fields: the first layout
+    that reads the whole text as a real date and time (midnight without a
+    time), NULL when none does."""
 
-def _layout_timestamp(c: Column, regex: str, yi: int, mi: int, di: int) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, regex, i).cast("int")
+    def p(i: int) -> Column:
+        return F.get(parts, i).cast("int")
 
-    hour = F.coalesce(F.nullif(F.regexp_extract(c, regex, 5), F.lit("")).cast("int"), F.lit(0))
-    minute = F.coalesce(F.nullif(F.regexp_extract(c, regex, 6), F.lit("")).cast("int"), F.lit(0))
-    second = F.coalesce(F.nullif(F.regexp_extract(c, regex, 7), F.lit("")).cast("int"), F.lit(0))
-    ts = F.try_make_timestamp(part(yi), part(mi), part(di), hour, minute, second, F.lit("UTC"))
+    timed = F.size(parts) == 6
+    hour = F.when(timed, p(3)).otherwise(F.lit(0))
+    minute = F.when(timed, p(4)).otherwise(F.lit(0))
+    second = F.when(timed, p(5)).otherwise(F.lit(0))
+
+    def stamp(y: Column, m: Column, d: Column) -> Column:
+        return F.try_make_timestamp(y, m, d, hour, minute, second, F.lit("UTC"))
+
+    month_first = stamp(p(2), p(0), p(1))
+    day_first = stamp(p(2), p(1), p(0))
     # make_timestamp rolls second 60 into the next minute; a clock never shows it.
-    return F.when(c.rlike(regex) & (second < 60), ts)
+    return F.when(
+        second < 60,
+        F.coalesce(
+            F.when(c.rlike(ISO_DATE), stamp(p(0), p(1), p(2))),
+            F.when(c.rlike(SLASH_DATE), F.coalesce(month_first, day_first)),
+            F.when(c.rlike(DOT_DATE), F.coalesce(month_first, day_first)),
+        ),
+    )
 
 
-def parse_order_timestamp(c: Column, layouts=None) -> Column:
-    """UTC timestamp from the first layout that reads the whole text as a real
-    date and time (midnight without a time); NULL when none does."""
-    layouts = DATE_LAYOUTS if layouts is None else layouts
-    return F.coalesce(*[_layout_timestamp(c, rx, y, m, d) for _, rx, y, m, d in layouts])
+def parse_order_timestamp(c: Column) -> Column:
+    """UTC timestamp of an order-date text, NULL when no layout reads it.
+    For whole tables prefer ``with_order_timestamp``, which splits once."""
+    return timestamp_from_parts(c, date_parts(c))
+
+
+def with_order_timestamp(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Add ``out`` = the parsed UTC timestamp of column ``src``.
+
+    The split fields are bound in their own projection first; the optimizer
+    keeps that projection because its output is used many times, so each text
+    is split once rather than once per field.
+    """
+    staged = df.withColumn("_date_parts", date_parts(F.col(src)))
+    return staged.withColumn(out, timestamp_from_parts(F.col(src), F.col("_date_parts"))).drop("_date_parts")
+
+
+def with_money(df: DataFrame, src: str, value_out: str, fits_out: str) -> DataFrame:
+    """Add the decimal(10,2) amount and its fit flag of column ``src``, with
+    the cleaned text and its exact value bound once."""
+    staged = df.withColumn("_num", number_text(F.col(src))).withColumn(
+        "_plain", F.coalesce(F.col("_num").rlike(PLAIN_NUMBER), F.lit(False))
+    ).withColumn("_exact", F.when(F.col("_plain"), F.col("_num").try_cast("decimal(38,2)")))
+    fits = ~(F.col("_plain") & (F.col("_exact").isNull() | (F.abs(F.col("_exact")) >= F.lit(MONEY_LIMIT))))
+    staged = staged.withColumn(fits_out, fits)
+    value = (
+        F.when(~F.col("_plain"), F.lit(0).cast("decimal(10,2)"))
+        .when(F.col(fits_out), F.col("_exact").cast("decimal(10,2)"))
+        .otherwise(F.lit(None).cast("decimal(10,2)"))
+    )
+    return staged.withColumn(value_out, value).drop("_num", "_plain", "_exact")
 
 
 def split_subjects(c: Column) -> Column:
     """Ordered list of comma-separated items stripped of Unicode whitespace,
     empty items dropped; NULL gives an empty list."""
-    items = F.transform(F.split(c, ","), lambda s: F.regexp_replace(s, _STRIP, ""))
+    items = F.transform(F.split(c, ","), lambda s: F.trim(s, F.lit(UNICODE_SPACE)))
     return F.when(c.isNull(), F.array().cast("array<string>")).otherwise(
         F.filter(items, lambda s: s != F.lit(""))
     )

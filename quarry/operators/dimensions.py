@@ -54,14 +54,17 @@ def course_package_links(feeding: DataFrame) -> DataFrame:
     )
 
 
-def _max_id(known: DataFrame, id_col: str) -> int:
-    row = known.agg(F.max(id_col).alias("m")).first()
-    return int(row["m"]) if row and row["m"] is not None else 0
-
-
-def _assign_new_ids(new: DataFrame, order_cols: list[str], start: int, id_col: str) -> DataFrame:
-    ordered = with_offsets(new, [F.col(c).asc() for c in order_cols], out="_pos")
-    return ordered.withColumn(id_col, F.lit(start + 1).cast("bigint") + F.col("_pos")).drop("_pos")
+def _max_ids(known_subjects: DataFrame, known_courses: DataFrame, known_packages: DataFrame) -> dict[str, int]:
+    """Largest known id of each dimension, in one job."""
+    tops = (
+        known_subjects.select(F.lit("subject").alias("dim"), F.col("subject_id").alias("id"))
+        .unionByName(known_courses.select(F.lit("course").alias("dim"), F.col("course_id").alias("id")))
+        .unionByName(known_packages.select(F.lit("package").alias("dim"), F.col("package_id").alias("id")))
+        .groupBy("dim").agg(F.max("id").alias("m"))
+        .collect()
+    )
+    found = {r["dim"]: int(r["m"]) for r in tops if r["m"] is not None}
+    return {d: found.get(d, 0) for d in ("subject", "course", "package")}
 
 
 @dataclass
@@ -95,30 +98,40 @@ def upsert_dimensions(
     known_courses: DataFrame,
     known_packages: DataFrame,
 ) -> Dimensions:
-    """Get-or-create ids: subjects first, then courses against the merged
-    subjects, then packages. Re-running with the output as the known tables
+    """Get-or-create ids. New names of all three dimensions are numbered in
+    one ordered pass (per dimension, ascending binary name order; courses by
+    course name, then subject name); a new course then takes its subject's id
+    from the merged subjects. Re-running with the output as the known tables
     renumbers nothing."""
     ks = known_subjects.select("subject_id", "subject_name")
     kc = known_courses.select("course_id", "course_name", "subject_id")
     kp = known_packages.select("package_id", "package_name")
+    known_course_names = kc.join(ks, "subject_id").select("course_name", "subject_name")
 
     new_s = distinct_subjects(feeding).join(ks, "subject_name", "left_anti")
-    new_s = _assign_new_ids(new_s, ["subject_name"], _max_id(ks, "subject_id"), "subject_id")
-    new_s = new_s.select("subject_id", "subject_name")
-    subjects = ks.unionByName(new_s)
+    new_c = distinct_courses(feeding).join(known_course_names, ["course_name", "subject_name"], "left_anti")
+    new_p = distinct_packages(feeding).join(kp, "package_name", "left_anti")
+    names = (
+        new_s.select(F.lit("subject").alias("dim"), F.col("subject_name").alias("k1"), F.lit(None).cast("string").alias("k2"))
+        .unionByName(new_c.select(F.lit("course").alias("dim"), F.col("course_name").alias("k1"), F.col("subject_name").alias("k2")))
+        .unionByName(new_p.select(F.lit("package").alias("dim"), F.col("package_name").alias("k1"), F.lit(None).cast("string").alias("k2")))
+    )
+    tops = _max_ids(ks, kc, kp)
+    base = F.when(F.col("dim") == "subject", tops["subject"]).when(F.col("dim") == "course", tops["course"]).otherwise(
+        tops["package"]
+    )
+    numbered = with_offsets(names, [F.col("k1").asc(), F.col("k2").asc_nulls_first()], out="_pos", group="dim")
+    numbered = numbered.withColumn("id", (base + 1 + F.col("_pos")).cast("bigint"))
 
+    new_s = numbered.where(F.col("dim") == "subject").select(F.col("id").alias("subject_id"), F.col("k1").alias("subject_name"))
+    subjects = ks.unionByName(new_s)
     subject_ids = subjects.groupBy("subject_name").agg(F.min("subject_id").alias("subject_id"))
-    sheet_courses = distinct_courses(feeding).join(subject_ids, "subject_name")
-    new_c = sheet_courses.join(kc, ["course_name", "subject_id"], "left_anti")
-    new_c = _assign_new_ids(new_c, ["course_name", "subject_name"], _max_id(kc, "course_id"), "course_id")
-    new_c = new_c.select("course_id", "course_name", "subject_id")
+    new_c = numbered.where(F.col("dim") == "course").select(
+        F.col("id").alias("course_id"), F.col("k1").alias("course_name"), F.col("k2").alias("subject_name")
+    ).join(subject_ids, "subject_name").select("course_id", "course_name", "subject_id")
     courses = kc.unionByName(new_c)
-
-    new_p = distinct_packages(feeding).join(kp, "package_name", "left_anti")
-    new_p = _assign_new_ids(new_p, ["package_name"], _max_id(kp, "package_id"), "package_id")
-    new_p = new_p.select("package_id", "package_name")
+    new_p = numbered.where(F.col("dim") == "package").select(F.col("id").alias("package_id"), F.col("k1").alias("package_name"))
     packages = kp.unionByName(new_p)
-
     return Dimensions(subjects, courses, packages, new_s, new_c, new_p)
 
 

@@ -18,28 +18,32 @@ ID_CHUNK = 100_000
 
 
 def with_offsets(df: DataFrame, order: list[Column], weight: str | None = None,
-                 out: str = "offset") -> DataFrame:
+                 out: str = "offset", group: str | None = None) -> DataFrame:
     """Add ``out`` = total weight (row count when ``weight`` is None) of all rows
-    strictly before each row in ``order``. ``order`` must be a total order."""
+    strictly before each row in ``order``; with ``group`` (a column of few
+    distinct values) the running total restarts in every group. ``order``
+    (within a group) must be a total order."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = F.col(weight) if weight else F.lit(1).cast("bigint")
+    keys = [F.col(group).asc_nulls_first()] + list(order) if group else list(order)
+    by = ["_range", group] if group else ["_range"]
     ranged = (
-        df.repartitionByRange(parts, *order)
+        df.repartitionByRange(parts, *keys)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_w", w.cast("bigint"))
         .checkpoint(eager=True)
     )
-    per_range = ranged.groupBy("_range").agg(F.sum("_w").alias("_range_total"))
-    # One row per range partition: the running total is tiny by construction.
-    starts = per_range.withColumn(
-        "_range_start",
-        F.sum("_range_total").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_range", F.coalesce("_range_start", F.lit(0)).cast("bigint").alias("_range_start"))
-    inside = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy(*by).agg(F.sum("_w").alias("_range_total"))
+    # One row per range partition (and group): tiny by construction.
+    earlier = Window.partitionBy(*by[1:]).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_range.withColumn("_range_start", F.sum("_range_total").over(earlier)).select(
+        *by, F.coalesce("_range_start", F.lit(0)).cast("bigint").alias("_range_start")
+    )
+    inside = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        ranged.join(F.broadcast(starts), "_range")
+        ranged.join(F.broadcast(starts), by)
         .withColumn(out, F.col("_range_start") + F.coalesce(F.sum("_w").over(inside), F.lit(0)))
         .drop("_range", "_range_start", "_w")
     )

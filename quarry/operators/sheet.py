@@ -80,11 +80,13 @@ def clean_lines(lines: DataFrame, as_of) -> DataFrame:
     (``as_of`` when unparsable), ``date_defaulted``, ``reasons`` (sorted,
     distinct) and ``name_rejected``.
     """
-    subject_list = C.split_subjects(F.col("subjects"))
-    parsed = utc_date(C.parse_order_timestamp(F.col("order_date")))
+    staged = lines.withColumn("subject_list", C.split_subjects(F.col("subjects")))
+    staged = C.with_money(staged, "amount", "amount_value", "_fits")
+    staged = C.with_order_timestamp(staged, "order_date", "_ts")
+    staged = staged.withColumn("_day", utc_date(F.col("_ts"))).drop("_ts")
     reasons = F.array_compact(
         F.array(
-            F.when(~C.money_fits(F.col("amount")), F.lit(REASON_AMOUNT)),
+            F.when(~F.col("_fits"), F.lit(REASON_AMOUNT)),
             F.when(F.length("course_name") > COURSE_NAME_MAX, F.lit(REASON_COURSE)),
             F.when(F.length("duration") > PACKAGE_NAME_MAX, F.lit(REASON_PACKAGE)),
             F.when(
@@ -94,16 +96,12 @@ def clean_lines(lines: DataFrame, as_of) -> DataFrame:
         )
     )
     return (
-        lines.withColumn("subject_list", subject_list)
-        .withColumn("first_subject", F.get(F.col("subject_list"), 0))
-        .withColumn("amount_value", C.clean_amount(F.col("amount")))
-        .withColumn("date_defaulted", parsed.isNull())
-        .withColumn("order_day", F.coalesce(parsed, _as_of_date(as_of)))
+        staged.withColumn("first_subject", F.get(F.col("subject_list"), 0))
+        .withColumn("date_defaulted", F.col("_day").isNull())
+        .withColumn("order_day", F.coalesce(F.col("_day"), _as_of_date(as_of)))
         .withColumn("reasons", F.array_sort(F.array_distinct(reasons)))
-        .withColumn(
-            "name_rejected",
-            F.exists(F.col("reasons"), lambda r: r.isin(NAME_REASONS)),
-        )
+        .withColumn("name_rejected", F.exists(F.col("reasons"), lambda r: r.isin(NAME_REASONS)))
+        .drop("_fits", "_day")
     )
 
 

@@ -96,9 +96,9 @@ def _distinct_texts(spark, data_dir, column):
 
 def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct amount text with its decimal money value and fit flag."""
-    t = F.col("amount")
-    return _distinct_texts(spark, data_dir, "amount").select(
-        t.alias("amount_text"), C.clean_amount(t).alias("amount"), C.money_fits(t).alias("fits")
+    texts = _distinct_texts(spark, data_dir, "amount")
+    return C.with_money(texts, "amount", "_value", "fits").select(
+        F.col("amount").alias("amount_text"), F.col("_value").alias("amount"), "fits"
     )
 
 
@@ -112,10 +112,10 @@ def clean_amounts_whole(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_dates_with_default(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF) -> DataFrame:
     """Each distinct order-date text as a date, ``as_of`` when unparsable."""
-    t = F.col("order_date")
-    parsed = utc_date(C.parse_order_timestamp(t))
-    return _distinct_texts(spark, data_dir, "order_date").select(
-        t.alias("date_text"),
+    texts = C.with_order_timestamp(_distinct_texts(spark, data_dir, "order_date"), "order_date", "_ts")
+    parsed = utc_date(F.col("_ts"))
+    return texts.select(
+        F.col("order_date").alias("date_text"),
         F.coalesce(parsed, F.lit(dt.date.fromisoformat(as_of))).alias("order_date"),
         parsed.isNull().alias("defaulted"),
     )
@@ -123,10 +123,8 @@ def clean_dates_with_default(spark: SparkSession, data_dir: str, as_of=ORDER_AS_
 
 def clean_timestamps_or_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct order-date text as a UTC timestamp keeping the time of day."""
-    t = F.col("order_date")
-    return _distinct_texts(spark, data_dir, "order_date").select(
-        t.alias("date_text"), C.parse_order_timestamp(t).alias("order_ts")
-    )
+    texts = C.with_order_timestamp(_distinct_texts(spark, data_dir, "order_date"), "order_date", "order_ts")
+    return texts.select(F.col("order_date").alias("date_text"), "order_ts")
 
 
 def split_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,23 +303,20 @@ def run_order_etl(
     feeding = S.feeding_lines(lines)
 
     dims = D.upsert_dimensions(feeding, known_subjects, known_courses, known_packages)
+    added = {
+        r["dim"]: r["n"]
+        for r in D.dimension_rows(D.Dimensions(dims.new_subjects, dims.new_courses, dims.new_packages, *[None] * 3))
+        .groupBy("dim").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    # The known tables may be the very tables this load replaces, so the next
+    # versions are written aside first and then copied into place.
     for table, df in (("subjects", dims.subjects), ("courses", dims.courses), ("packages", dims.packages)):
         write_table(df, load.path(f"_next/{table}"))
-    for table in ("new_subjects", "new_courses", "new_packages"):
-        write_table(getattr(dims, table), load.path(f"_next/{table}"))
-    # The dimension tables are replaced only after the new versions are written,
-    # because the known tables may be the very tables being replaced.
-    stored = D.Dimensions(
-        *(spark.read.parquet(load.path(f"_next/{t}")) for t in
-          ("subjects", "courses", "packages", "new_subjects", "new_courses", "new_packages"))
-    )
-    for table, df in (("subjects", stored.subjects), ("courses", stored.courses), ("packages", stored.packages)):
-        write_table(df, load.path(table))
+    for table in ("subjects", "courses", "packages"):
+        write_table(spark.read.parquet(load.path(f"_next/{table}")), load.path(table))
     stored = D.Dimensions(
-        spark.read.parquet(load.path("subjects")),
-        spark.read.parquet(load.path("courses")),
-        spark.read.parquet(load.path("packages")),
-        stored.new_subjects, stored.new_courses, stored.new_packages,
+        *(spark.read.parquet(load.path(t)) for t in ("subjects", "courses", "packages")),
+        dims.new_subjects, dims.new_courses, dims.new_packages,
     )
     write_table(D.package_course_bridge(feeding, stored), load.path("package_courses"))
 
@@ -332,32 +327,42 @@ def run_order_etl(
     )
     write_table(facts, load.path("orders"), mode=mode, partition_by=["month"], sort_within=["order_date"])
     write_table(S.rejected_lines(lines), load.path("quarantine"), mode=mode)
-    write_table(load_summary_rows(raw, lines, stored, spark.read.parquet(load.path("package_courses"))),
-                load.path("load_summary"))
+    summary = load_summary_rows(raw, lines, stored, spark.read.parquet(load.path("package_courses")), added)
+    write_table(summary, load.path("load_summary"))
     return load
 
 
-def load_summary_rows(raw: DataFrame, lines: DataFrame, dims: D.Dimensions, bridge: DataFrame) -> DataFrame:
-    """Row counts of one load as (metric, value) rows."""
+def load_summary_rows(raw: DataFrame, lines: DataFrame, dims: D.Dimensions, bridge: DataFrame,
+                      added: dict[str, int]) -> DataFrame:
+    """Row counts of one load as (metric, value) rows; the line counts come
+    from one aggregate and the table sizes from another."""
     spark = raw.sparkSession
     counts = lines.agg(
         F.count(F.lit(1)).alias("kept"),
         F.sum(F.when(F.size("reasons") == 0, 1).otherwise(0)).alias("facts"),
         F.sum(F.when(F.size("reasons") > 0, 1).otherwise(0)).alias("rejected"),
     ).first()
+    sizes = {
+        r["t"]: r["n"]
+        for r in dims.subjects.groupBy().count().select(F.lit("subjects").alias("t"), F.col("count").alias("n"))
+        .unionByName(dims.courses.groupBy().count().select(F.lit("courses").alias("t"), F.col("count").alias("n")))
+        .unionByName(dims.packages.groupBy().count().select(F.lit("packages").alias("t"), F.col("count").alias("n")))
+        .unionByName(bridge.groupBy().count().select(F.lit("bridge").alias("t"), F.col("count").alias("n")))
+        .collect()
+    }
     sheet = raw.count()
     metrics = [
         ("sheet_lines", sheet),
         ("empty_lines", sheet - int(counts["kept"])),
         ("facts_loaded", int(counts["facts"] or 0)),
         ("lines_rejected", int(counts["rejected"] or 0)),
-        ("subjects", dims.subjects.count()),
-        ("courses", dims.courses.count()),
-        ("packages", dims.packages.count()),
-        ("new_subjects", dims.new_subjects.count()),
-        ("new_courses", dims.new_courses.count()),
-        ("new_packages", dims.new_packages.count()),
-        ("bridge_links", bridge.count()),
+        ("subjects", sizes["subjects"]),
+        ("courses", sizes["courses"]),
+        ("packages", sizes["packages"]),
+        ("new_subjects", added.get("subject", 0)),
+        ("new_courses", added.get("course", 0)),
+        ("new_packages", added.get("package", 0)),
+        ("bridge_links", sizes["bridge"]),
     ]
     return spark.createDataFrame(metrics, "metric string, value bigint")
 
@@ -454,10 +459,10 @@ def bulk_table_append(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF) ->
 def flat_order_rows(raw: DataFrame) -> DataFrame:
     """The sheet as one flat table: NA-mapped, empty lines dropped, timestamps
     parsed (NULL when unparsable) and whole-number amounts."""
-    lines = S.sheet_lines(raw)
+    lines = C.with_order_timestamp(S.sheet_lines(raw), "order_date", "_ts")
     return lines.select(
         "name", "source",
-        C.parse_order_timestamp(F.col("order_date")).alias("order_date"),
+        F.col("_ts").alias("order_date"),
         C.clean_amount_whole(F.col("amount")).alias("amount"),
         "subjects", "course_name", "duration",
     )

@@ -29,7 +29,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def message_stream(spark: SparkSession, topic, starting: str = "earliest", checkpoint: str | None = None,
-                   files_per_trigger: int | None = 1) -> DataFrame:
+                   files_per_trigger: int | None = None) -> DataFrame:
     """Records of the topic as a stream: key, value, topic, partition, offset, timestamp."""
     if isinstance(topic, Topic) and topic.is_kafka:
         return (

@@ -32,3 +32,8 @@ def month_start(d: Column) -> Column:
 def month_label(d: Column) -> Column:
     """Four-digit year, hyphen, two-digit month of a date."""
     return F.date_format(d, "yyyy-MM")
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """The UTC hour of day (0-23) of an instant."""
+    return F.floor(F.pmod(F.unix_seconds(ts), F.lit(_DAY_SECONDS)) / F.lit(3600)).cast("int")

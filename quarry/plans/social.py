@@ -92,11 +92,23 @@ def _next_snapshot(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_new_videos(spark: SparkSession, table: str, sightings: DataFrame) -> None:
+    """Append to the videos table at ``table`` the first sighting of every id it
+    does not hold; stored rows are never rewritten, and a rerun appends nothing."""
+    fresh = SO.first_sightings(sightings).join(spark.read.parquet(table).select("id"), "id", "left_anti")
+    # The new rows are staged first: the anti-join reads the table they go into.
+    staged = f"{table}_staging"
+    write_table(fresh.select(*SO.VIDEO_COLUMNS), staged)
+    write_table(spark.read.parquet(staged), table, mode="append")
+
+
 def insert_videos_once(spark: SparkSession, data_dir: str, cap: int = SO.VIDEOS_PER_RESPONSE) -> DataFrame:
-    """The videos table with every first-seen video added; stored rows never change."""
+    """The videos table with every first-seen video appended."""
+    table = f"{new_run_dir(spark, 'insert_videos_once')}/videos"
+    write_table(_t(spark, data_dir, "video_snapshot").select(*SO.VIDEO_COLUMNS), table)
     sightings = _sightings(_t(spark, data_dir, "video_payloads"), _t(spark, data_dir, "profile_payloads"), cap)
-    nxt = SO.add_new_videos(_t(spark, data_dir, "video_snapshot"), SO.first_sightings(sightings))
-    return _next_snapshot(spark, nxt, "insert_videos_once")
+    append_new_videos(spark, table, sightings)
+    return spark.read.parquet(table)
 
 
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,12 +217,15 @@ def run_collection(spark: SparkSession, inputs: CollectionInputs, store: str, as
                    fetch_after=None, cap: int = SO.VIDEOS_PER_RESPONSE) -> str:
     """One collection run at ``as_of`` into ``store/<as_of>``; returns the folder.
 
-    Order of writes: videos, users, messages, then refresh state, then the
-    summary, which marks the run complete. A rerun at the same ``as_of`` finds
-    the summary and changes nothing. Each run reads only its inputs, never the
-    folder it writes.
+    The videos table is ``inputs.videos`` plus the rows runs append to
+    ``store/videos_added`` (one ``run`` partition per run): a run appends only
+    ids that neither holds, so stored rows never change. Order of writes: new
+    videos, users, messages, then refresh state, then the summary, which marks
+    the run complete. A rerun at the same ``as_of`` finds the summary and
+    changes nothing; a run that stopped half-way replaces its own partition.
     """
-    out = f"{store}/{_stamp(as_of)}"
+    stamp = _stamp(as_of)
+    out = f"{store}/{stamp}"
     if _exists(spark, f"{out}/summary"):
         return out
     due = SO.accounts_due(inputs.roster, inputs.state, as_of)
@@ -221,10 +236,13 @@ def run_collection(spark: SparkSession, inputs: CollectionInputs, store: str, as
     entries = SO.video_entries(lists, cap).select(
         "username", "collected_at", "position", "user_id", *SO.flatten_video_entry()
     )
-    new_videos = SO.first_sightings(entries).join(inputs.videos.select("id"), "id", "left_anti")
-    write_table(new_videos.select(*SO.VIDEO_COLUMNS), f"{out}/new_videos")
-    new_videos = spark.read.parquet(f"{out}/new_videos")
-    write_table(inputs.videos.select(*SO.VIDEO_COLUMNS).unionByName(new_videos), f"{out}/videos")
+    added = f"{store}/videos_added"
+    seen = inputs.videos.select("id").unionByName(
+        _added_videos(spark, added).where(F.col("run") != stamp).select("id")
+    )
+    new_videos = SO.first_sightings(entries).join(seen, "id", "left_anti")
+    overwrite_partitions(new_videos.select(*SO.VIDEO_COLUMNS).withColumn("run", F.lit(stamp)), added, ["run"])
+    new_videos = _added_videos(spark, added).where(F.col("run") == stamp).select(*SO.VIDEO_COLUMNS)
 
     profiles = counted.select(
         F.col("user_id").alias("id"), F.col("handle").alias("username"),
@@ -257,13 +275,36 @@ def run_collection(spark: SparkSession, inputs: CollectionInputs, store: str, as
     return out
 
 
+VIDEO_TABLE_SCHEMA = (
+    "id string, user_id string, caption string, create_time timestamp, like_count bigint, "
+    "comment_count bigint, view_count bigint, share_count bigint, collected_at timestamp"
+)
+
+
+def _added_videos(spark: SparkSession, added: str) -> DataFrame:
+    """Rows appended by runs, with their run partition (empty before the first run)."""
+    schema = VIDEO_TABLE_SCHEMA + ", run string"
+    if not _exists(spark, added):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(added)
+
+
+def videos_table(spark: SparkSession, inputs: CollectionInputs, store: str) -> DataFrame:
+    """The stored videos table: the base snapshot plus every appended run."""
+    base = inputs.videos.select(*SO.VIDEO_COLUMNS)
+    return base.unionByName(_added_videos(spark, f"{store}/videos_added").select(*SO.VIDEO_COLUMNS))
+
+
 def _one_run(spark, data_dir, as_of, job):
     return run_collection(spark, CollectionInputs.landed(spark, data_dir), new_run_dir(spark, job), as_of)
 
 
 def social_incremental_etl(spark: SparkSession, data_dir: str, as_of=COLLECTION_AS_OF) -> DataFrame:
     """The videos table after one collection run."""
-    return spark.read.parquet(f"{_one_run(spark, data_dir, as_of, 'social_incremental_etl')}/videos")
+    inputs = CollectionInputs.landed(spark, data_dir)
+    store = new_run_dir(spark, "social_incremental_etl")
+    run_collection(spark, inputs, store, as_of)
+    return videos_table(spark, inputs, store)
 
 
 def social_run_summary(spark: SparkSession, data_dir: str, as_of=COLLECTION_AS_OF) -> DataFrame:

@@ -87,27 +87,41 @@ def write_batch_once(batch: DataFrame, batch_id: int, table: str, jdbc_url: str
                      jdbc_table: str | None = None, jdbc_properties: dict | None = None) -> None:
     """Append one micro-batch so that a replayed batch id adds nothing.
 
-    Folder table: the batch lands in its own ``batch_id`` partition with
-    dynamic overwrite, so a replay replaces it. JDBC table: committed batch
-    ids are kept in ``<table>_batches`` and a replayed id is skipped.
+    Committed batch ids are recorded in ``<table>_batches`` after the rows are
+    written, and a batch whose id is recorded is skipped. In a folder table
+    the rows land in the batch's own ``batch_id`` partition with dynamic
+    overwrite, so a batch that failed between writing and recording replaces
+    its own rows when retried.
     """
     spark = batch.sparkSession
+    props = jdbc_properties or {}
+    name = jdbc_table or table
     if jdbc_url:
-        props = jdbc_properties or {}
-        name = jdbc_table or table
+        ids = spark.createDataFrame([(batch_id,)], "batch_id bigint")
         try:
-            done = spark.read.jdbc(jdbc_url, f"{name}_batches", properties=props).where(F.col("batch_id") == batch_id)
-            if done.limit(1).count():
+            done = spark.read.jdbc(jdbc_url, f"{name}_batches", properties=props)
+            if done.where(F.col("batch_id") == batch_id).limit(1).count():
                 return
         except Exception:
             pass
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").jdbc(
             jdbc_url, name, properties=props
         )
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").jdbc(
-            jdbc_url, f"{name}_batches", properties=props
-        )
+        ids.write.mode("append").jdbc(jdbc_url, f"{name}_batches", properties=props)
+        return
+    if batch_recorded(spark, table, batch_id):
         return
+    write_batch_rows(batch, batch_id, table)
+    record_batch(spark, table, batch_id)
+
+
+def batch_recorded(spark: SparkSession, table: str, batch_id: int) -> bool:
+    log = f"{table}_batches"
+    return _exists(spark, log) and spark.read.parquet(log).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
+def write_batch_rows(batch: DataFrame, batch_id: int, table: str) -> None:
+    """The batch's rows into its own partition of a folder table, replacing it."""
     (
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -115,6 +129,10 @@ def write_batch_once(batch: DataFrame, batch_id: int, table: str, jdbc_url: str
     )
 
 
+def record_batch(spark: SparkSession, table: str, batch_id: int) -> None:
+    spark.createDataFrame([(batch_id,)], "batch_id bigint").coalesce(1).write.mode("append").parquet(f"{table}_batches")
+
+
 def table_sink_query(stream: DataFrame, table: str, checkpoint: str, **jdbc) -> None:
     writer = stream.writeStream.foreachBatch(lambda df, bid: write_batch_once(df, bid, table, **jdbc))
     run_to_end(writer, checkpoint)

@@ -39,8 +39,14 @@ def test_fan_out_equals_reference_sql(spark, sf001, name):
     compare(_job(name)(spark, sf001), duck(sf001), QUERIES[name])
 
 
-@pytest.mark.parametrize("name", ["top_courses_by_month", "top_packages_by_subject", "split_invalid_rows",
-                                  "upsert_dimensions", "late_events", "key_violations"])
-def test_odd_tables(spark, data_root, name):
+@pytest.fixture(scope="module")
+def odd(data_root):
     folder = os.path.join(data_root, "odd")
-    compare(_job(name)(spark, folder), duck(folder), QUERIES[name])
+    return folder, duck(folder)
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - FAN_OUT))
+def test_odd_tables(spark, odd, name):
+    """The copy of the tables with nulls, repeated rows and repeated keys."""
+    folder, con = odd
+    compare(_job(name)(spark, folder), con, QUERIES[name])

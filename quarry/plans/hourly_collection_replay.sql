@@ -5,8 +5,8 @@ WITH handles AS (
   SELECT DISTINCT coalesce(nullif(regexp_extract(r.url, '@([^@?/]*)', 1), ''), r.username) AS handle FROM roster r
 ), fetches AS (
   SELECT p.username, p.collected_at, p.userInfo.user.id AS uid,
-         CASE WHEN date_trunc('hour', p.collected_at) = p.collected_at THEN p.collected_at
-              ELSE date_trunc('hour', p.collected_at) + INTERVAL 1 HOUR END AS run_at
+         CASE WHEN date_trunc('hour', p.collected_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' = p.collected_at THEN p.collected_at
+              ELSE (date_trunc('hour', p.collected_at AT TIME ZONE 'UTC') + INTERVAL 1 HOUR) AT TIME ZONE 'UTC' END AS run_at
   FROM profile_payloads p WHERE p.username IN (SELECT handle FROM handles)
 ), latest AS (
   SELECT *, row_number() OVER (PARTITION BY username, run_at ORDER BY collected_at DESC) AS rn

@@ -2,7 +2,7 @@
 WITH entries AS (
   SELECT collected_at, unnest(videos) AS v FROM video_payloads
 ), obs AS (
-  SELECT v.id AS video_id, date_trunc('hour', collected_at) AS hour, collected_at,
+  SELECT v.id AS video_id, date_trunc('hour', collected_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, collected_at,
          v.stats.diggCount AS like_count, v.stats.commentCount AS comment_count,
          v.stats.playCount AS view_count, v.stats.shareCount AS share_count
   FROM entries WHERE v.id IS NOT NULL AND v.stats IS NOT NULL

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import cleaning as C
@@ -298,7 +298,17 @@ def run_order_etl(
     """
     load = OrderLoad(out_dir)
     staging = load.path("_staging/lines")
-    write_table(cleaned_sheet(raw, as_of), staging, mode="overwrite")
+    # Line counts for the summary are observed while the staging write runs,
+    # so they cost no extra pass over the sheet.
+    sheet_seen, lines_seen = Observation("sheet"), Observation("lines")
+    observed = cleaned_sheet(raw.observe(sheet_seen, F.count(F.lit(1)).alias("sheet_lines")), as_of).observe(
+        lines_seen,
+        F.count(F.lit(1)).alias("kept"),
+        F.sum(F.when(F.size("reasons") == 0, 1).otherwise(0)).alias("facts"),
+        F.sum(F.when(F.size("reasons") > 0, 1).otherwise(0)).alias("rejected"),
+    )
+    write_table(observed, staging, mode="overwrite")
+    counts = {**sheet_seen.get, **lines_seen.get}
     lines = spark.read.parquet(staging)
     feeding = S.feeding_lines(lines)
 
@@ -327,21 +337,15 @@ def run_order_etl(
     )
     write_table(facts, load.path("orders"), mode=mode, partition_by=["month"], sort_within=["order_date"])
     write_table(S.rejected_lines(lines), load.path("quarantine"), mode=mode)
-    summary = load_summary_rows(raw, lines, stored, spark.read.parquet(load.path("package_courses")), added)
+    summary = load_summary_rows(spark, counts, stored, spark.read.parquet(load.path("package_courses")), added)
     write_table(summary, load.path("load_summary"))
     return load
 
 
-def load_summary_rows(raw: DataFrame, lines: DataFrame, dims: D.Dimensions, bridge: DataFrame,
+def load_summary_rows(spark: SparkSession, counts: dict, dims: D.Dimensions, bridge: DataFrame,
                       added: dict[str, int]) -> DataFrame:
-    """Row counts of one load as (metric, value) rows; the line counts come
-    from one aggregate and the table sizes from another."""
-    spark = raw.sparkSession
-    counts = lines.agg(
-        F.count(F.lit(1)).alias("kept"),
-        F.sum(F.when(F.size("reasons") == 0, 1).otherwise(0)).alias("facts"),
-        F.sum(F.when(F.size("reasons") > 0, 1).otherwise(0)).alias("rejected"),
-    ).first()
+    """Row counts of one load as (metric, value) rows: the line counts were
+    observed during staging, the table sizes come from one aggregate."""
     sizes = {
         r["t"]: r["n"]
         for r in dims.subjects.groupBy().count().select(F.lit("subjects").alias("t"), F.col("count").alias("n"))
@@ -350,7 +354,7 @@ def load_summary_rows(raw: DataFrame, lines: DataFrame, dims: D.Dimensions, brid
         .unionByName(bridge.groupBy().count().select(F.lit("bridge").alias("t"), F.col("count").alias("n")))
         .collect()
     }
-    sheet = raw.count()
+    sheet = int(counts["sheet_lines"])
     metrics = [
         ("sheet_lines", sheet),
         ("empty_lines", sheet - int(counts["kept"])),

@@ -1,8 +1,8 @@
 """Command line for the two load jobs.
 
-    spark-submit -m quarry.plans.cli order-etl --input s3://landing/sheet/ --format csv --header \\
+    spark-submit --py-files quarry.zip quarry/plans/cli.py order-etl --input s3://landing/sheet/ --format csv --header \\
         --known s3://warehouse/orders --out s3://warehouse/orders --as-of 2026-03-01 --mode append
-    spark-submit -m quarry.plans.cli collect --landed s3://landing/creators --store s3://warehouse/creators \\
+    spark-submit --py-files quarry.zip quarry/plans/cli.py collect --landed s3://landing/creators --store s3://warehouse/creators \\
         --as-of 2026-02-15T00:00:00
 
 ``--known`` is a folder holding ``subjects``, ``courses`` and ``packages``

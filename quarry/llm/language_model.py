@@ -32,7 +32,7 @@ PROBES = 5
 BITS_PER_ENTRY = 8
 #: Weight of the bigram estimate against the unigram one.
 BIGRAM_WEIGHT = 0.2
-FLUSH = 3_000_000
+FLUSH = 1_000_000
 
 _STEPS = np.unique([0, 1, *(x << k for k in range(45) for x in (2, 3))])
 _HASH = np.uint64(2**48 - 1)

@@ -39,11 +39,11 @@ SMALL_GROUP = 8
 #: Segments beyond the pigeonhole bound, as a share of it.
 SPARE = 0.25
 #: Signatures gathered in a task before they are handed on.
-FLUSH = 3_000_000
+FLUSH = 1_000_000
 SKETCH_LONGS = 16
 
 _COUNT, _SAME, _PAIR, _MEMBER = range(4)
-_FOUND = "kind byte, a bigint, b bigint, spare bigint"
+_FOUND = "kind byte, a bigint, b bigint, spare bigint, sketch array<bigint>"
 
 
 def _band_tops() -> np.ndarray:
@@ -71,6 +71,15 @@ def shingle_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(out) if out else np.zeros(0, np.uint64), sizes
 
 
+def sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Bits that count the shingles of each text modulo 2, as 64-bit integers. Two
+    sketches differ in no more places than the sets do."""
+    width = 64 * SKETCH_LONGS
+    bit = (mixed(shingles, 7) >> np.uint64(32)).astype(np.int64) % width
+    odd = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * width + bit, minlength=len(sizes) * width) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sizes), SKETCH_LONGS)
+
+
 def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signature, position of its document, and the document's spare segments
     (below 0: none), for the documents' own size bands and the ones below."""
@@ -136,28 +145,30 @@ def _grouped(signature: np.ndarray, doc: np.ndarray, spare: np.ndarray, last: bo
 def _signature_blocks(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[int, int], int] = {}
-        found, held, count = [], [], 0
+        texts, found, held, count = [], [np.zeros((0, 4), np.int64)], [], 0
 
         def blocks():
             entries = tuple(np.concatenate(x) for x in zip(*held)) if held else (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 2
-            more, signature, doc, spare = _grouped(*entries, last=False)
-            part = (signature >> np.uint64(32)).astype(np.int64) % parts
+            # A part and 32 bits stand for a signature.
+            part = (entries[0] >> np.uint64(32)) % np.uint64(parts)
+            more, signature, doc, spare = _grouped(part << np.uint64(32) | entries[0] & np.uint64(2**32 - 1), *entries[1:], last=False)
+            part, signature = (signature >> np.uint64(32)).astype(np.int64), signature.astype(np.uint32)
             order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            rows = np.concatenate([*found, more]).astype(np.int64)
-            share = np.linspace(0, len(rows), parts + 1).astype(int)
+            rows, counted = np.concatenate([*found, more]), np.concatenate(texts)
+            share, counted_share = (np.linspace(0, len(x), parts + 1).astype(int) for x in (rows, counted))
             out = []
             for p in range(parts):
                 at = order[cuts[p]: cuts[p + 1]]
                 at = at[np.argsort(doc[at], kind="stable")]
                 first = np.flatnonzero(np.append(True, (np.diff(doc[at]) != 0) | (np.diff(spare[at]) != 0))[: len(at)])
                 own = rows[share[p]: share[p + 1]]
-                if len(at) or len(own):
+                if len(at) or len(own) or counted_share[p] < counted_share[p + 1]:
                     out.append((p, doc[at][first].tobytes(), spare[at][first].astype(np.int32).tobytes(),
                                 np.diff(np.append(first, len(at))).astype(np.int32).tobytes(),
-                                signature[at].tobytes(), own.tobytes()))
-            names = ["part", "docs", "spares", "counts", "signatures", "found"]
-            types = [pa.int32()] + [pa.binary()] * 5
+                                signature[at].tobytes(), own.tobytes(), counted[counted_share[p]: counted_share[p + 1]].tobytes()))
+            names = ["part", "docs", "spares", "counts", "signatures", "found", "texts"]
+            types = [pa.int32()] + [pa.binary()] * 6
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], names=names)
 
         for batch in batches:
@@ -166,7 +177,7 @@ def _signature_blocks(parts: int):
                 ids = piece.column("doc_id")
                 known = ids.is_valid().to_numpy(zero_copy_only=False)
                 ids = ids.fill_null(0).to_numpy()
-                found.append(np.stack([np.full(len(ids), _COUNT), ids, sizes, known.astype(np.int64)], 1))
+                texts.append(np.column_stack([known, ids, sizes, sketches(shingles, sizes)]).astype(np.int64))
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles, 6), dtype=np.uint64)])
                 at = np.concatenate([[0], np.cumsum(sizes)])
                 content = (total[at[1:]] - total[at[:-1]]).tolist()
@@ -185,21 +196,29 @@ def _signature_blocks(parts: int):
                 count += len(signature)
                 if count > FLUSH:
                     yield blocks()
-                    found, held, count = [], [], 0
-        if found:
+                    texts, found, held, count = [], found[:1], [], 0
+        if texts:
             yield blocks()
     return run
 
 
-def _met(table: pa.Table) -> pa.Table:
-    """All signatures of one part: what the documents found there."""
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    counts = read("counts", np.int32)
-    rows = _grouped(read("signatures", np.uint64), np.repeat(read("docs", np.int64), counts),
-                    np.repeat(read("spares", np.int32), counts).astype(np.int64), last=True)[0]
-    rows = np.concatenate([read("found", np.int64).reshape(-1, 4), rows])
-    a = pa.array(rows[:, 1], mask=(rows[:, 0] == _COUNT) & (rows[:, 3] == 0))
-    return pa.table({"kind": rows[:, 0].astype(np.int8), "a": a, "b": rows[:, 2], "spare": rows[:, 3]})
+def _met(parts: int):
+    def run(table: pa.Table) -> pa.Table:
+        """All signatures of one part: what the documents found there."""
+        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        counts = read("counts", np.int32)
+        part = np.uint64(table.column("part")[0].as_py() << 32)
+        rows = _grouped(read("signatures", np.uint32) | part, np.repeat(read("docs", np.int64), counts),
+                        np.repeat(read("spares", np.int32), counts).astype(np.int64), last=True)[0]
+        rows = np.concatenate([read("found", np.int64).reshape(-1, 4), rows])
+        found = pa.table({"kind": rows[:, 0].astype(np.int8), "a": rows[:, 1], "b": rows[:, 2], "spare": rows[:, 3],
+                          "sketch": pa.nulls(len(rows), pa.list_(pa.int64()))})
+        texts = read("texts", np.int64).reshape(-1, 3 + SKETCH_LONGS)
+        places = np.arange(len(texts) + 1, dtype=np.int32) * SKETCH_LONGS
+        return pa.concat_tables([found, pa.table({
+            "kind": np.full(len(texts), _COUNT, np.int8), "a": pa.array(texts[:, 1], mask=texts[:, 0] == 0), "b": texts[:, 2],
+            "spare": np.zeros(len(texts), np.int64), "sketch": pa.ListArray.from_arrays(places, pa.array(texts[:, 3:].ravel()))})])
+    return run
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,15 +226,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batch, "text"):
             shingles, sizes = shingle_sets(piece)
             at = np.concatenate([[0], np.cumsum(sizes)])
-            bit = (mixed(shingles, 7) >> np.uint64(32)).astype(np.int64) % (64 * SKETCH_LONGS)
-            place = np.repeat(np.arange(piece.num_rows), sizes) * 64 * SKETCH_LONGS + bit
-            odd = np.bincount(place, minlength=piece.num_rows * 64 * SKETCH_LONGS).astype(np.uint8) & 1
-            sketch = np.packbits(odd).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(sizes),
-                 pa.ListArray.from_arrays(np.arange(piece.num_rows + 1, dtype=np.int32) * SKETCH_LONGS, pa.array(sketch)),
-                 pa.array([shingles[x:y].tobytes() for x, y in zip(at, at[1:])], pa.binary())],
-                names=["doc_id", "size", "sketch", "shingles"])
+                [piece.column("doc_id"), pa.array([shingles[x:y].tobytes() for x, y in zip(at, at[1:])], pa.binary())],
+                names=["doc_id", "shingles"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,25 +242,26 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets are similar. Bits that count shingles modulo 2
-    differ in no more places than the sets do, which rules most others out first."""
+def _verified(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose shingle sets are similar. Sizes and sketches rule most others
+    out before the sets of the rest are compared."""
     spark = docs.sparkSession
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    path = new_run_dir(spark, "shingle-sets")
-    docs.join(ids, "doc_id", "left_semi").mapInArrow(
-        _sets, "doc_id bigint, size bigint, sketch array<bigint>, shingles binary").write.parquet(path)
-    sets = spark.read.parquet(path)
-    side = lambda name, key, *cols: sets.select(F.col("doc_id").alias(key), *(F.col(c).alias(f"{name}_{c}") for c in cols))
+    folder = new_run_dir(spark, "similar-documents")
+    side = lambda table, name, key: table.select(F.col("doc_id").alias(key), *(F.col(c).alias(f"{name}_{c}") for c in table.columns[1:]))
     differ = F.expr("aggregate(zip_with(x_sketch, y_sketch, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)")
-    near = (
-        pairs.join(side("x", "a", "size", "sketch"), "a").join(side("y", "b", "size", "sketch"), "b")
+    (
+        pairs.join(side(texts, "x", "a"), "a").join(side(texts, "y", "b"), "b")
         .where(F.least("x_size", "y_size") * 100 >= F.greatest("x_size", "y_size") * PERCENT)
         .where(differ * (100 + PERCENT) <= (F.col("x_size") + F.col("y_size")) * (100 - PERCENT))
-        .select("a", "b").distinct()
+        .select("a", "b").distinct().write.parquet(f"{folder}/pairs")
     )
+    # Read from files, the pairs have a known size by which Spark picks the joins.
+    near = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/pairs")
+    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles binary").write.parquet(f"{folder}/sets")
+    sets = spark.read.schema("doc_id bigint, shingles binary").parquet(f"{folder}/sets")
     return (
-        near.join(side("x", "a", "shingles"), "a").join(side("y", "b", "shingles"), "b")
+        near.join(side(sets, "x", "a"), "a").join(side(sets, "y", "b"), "b")
         .mapInArrow(_similar, "a bigint, b bigint").checkpoint()
     )
 
@@ -267,11 +281,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = (
-        docs.mapInArrow(_signature_blocks(parts), "part int, docs binary, spares binary, counts binary, signatures binary, found binary")
-        .groupBy("part").applyInArrow(_met, _FOUND).checkpoint()
+        docs.mapInArrow(_signature_blocks(parts), "part int, docs binary, spares binary, counts binary, "
+                                               "signatures binary, found binary, texts binary")
+        .groupBy("part").applyInArrow(_met(parts), _FOUND).checkpoint()
     )
     pairs = found.where(F.col("kind") == _PAIR).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = _verified(docs, pairs).union(found.where(F.col("kind") == _SAME).select("a", "b"))
+    texts = found.where(F.col("kind") == _COUNT).select(F.col("a").alias("doc_id"), F.col("b").alias("size"), "sketch")
+    links = _verified(docs, texts, pairs).union(found.where(F.col("kind") == _SAME).select("a", "b"))
     linked = components(links)
 
     groups = found.where(F.col("kind") == _MEMBER).select(F.col("a").alias("signature"), F.col("b").alias("node"), "spare").distinct()
@@ -285,9 +301,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     if not apart.isEmpty():
         x, y = (apart.select("signature", F.col("node").alias(n), F.col("component").alias(f"{n}_of")) for n in "ab")
         more = x.join(y, "signature").where("a < b AND a_of <> b_of").select("a", "b").distinct()
-        linked = components(_verified(docs, more).union(linked.select("node", "component")))
-    counts = found.where(F.col("kind") == _COUNT).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
-    return counts.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        linked = components(_verified(docs, texts, more).union(linked.select("node", "component")))
+    return texts.withColumnRenamed("size", "n_shingles").join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 

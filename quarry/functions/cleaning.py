@@ -20,7 +20,7 @@ NA_TOKENS = [
 
 # A plain decimal number after space removal and comma-to-point: optional
 # sign, digits with optional fraction or a leading point, optional exponent.
-PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # The characters Python's str.strip() removes (those with str.isspace()).
 UNICODE_SPACE = (
@@ -43,6 +43,12 @@ def number_text(c: Column) -> Column:
     return F.translate(c, ", ", ".")
 
 
+def without_fraction(number: Column) -> Column:
+    """A plain number's text cut at its point, so that no cast can round it up. One
+    with an exponent stays as it is, since its point may still move."""
+    return F.when(number.rlike("[eE]"), number).otherwise(F.regexp_replace(number, r"^([+-]?)(\d*)\.\d*", "$10$2"))
+
+
 def is_plain_number(c: Column) -> Column:
     return F.coalesce(number_text(c).rlike(PLAIN_NUMBER), F.lit(False))
 
@@ -73,7 +79,7 @@ def clean_amount(c: Column) -> Column:
 
 def clean_amount_whole(c: Column) -> Column:
     """bigint amount truncated toward zero; 0 for junk, missing or out of range."""
-    exact = F.when(is_plain_number(c), number_text(c).try_cast("decimal(38,18)"))
+    exact = F.when(is_plain_number(c), without_fraction(number_text(c)).try_cast("decimal(38,18)"))
     return F.coalesce(exact.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
@@ -81,7 +87,7 @@ def clean_amount_whole(c: Column) -> Column:
 # M/d/yyyy and M.d.yyyy, then day-first d/M/yyyy and d.M.yyyy; each may carry
 # a trailing " H:mm:ss". The separator decides the family, so the order only
 # matters within the slash and dot families (month-first wins).
-_TIME = r"( \d{1,2}:\d{2}:\d{2})?$"
+_TIME = r"( \d{1,2}:\d{2}:\d{2})?\z"
 ISO_DATE = r"^\d{4}-\d{1,2}-\d{1,2}" + _TIME
 SLASH_DATE = r"^\d{1,2}/\d{1,2}/\d{4}" + _TIME
 DOT_DATE = r"^\d{1,2}\.\d{1,2}\.\d{4}" + _TIME
@@ -174,6 +180,6 @@ def epoch_seconds_text(c: Column) -> Column:
     """Timestamp from epoch-seconds text, fraction dropped; 1970-01-01 when
     missing, unparsable or beyond year 9999."""
     t = F.trim(c)
-    secs = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("decimal(38,6)")).try_cast("bigint")
+    secs = F.when(t.rlike(PLAIN_NUMBER), without_fraction(t).try_cast("decimal(38,6)")).try_cast("bigint")
     secs = F.when(F.abs(secs) <= F.lit(253402300799), secs)
     return F.timestamp_seconds(F.coalesce(secs, F.lit(0).cast("bigint")))

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ordering import with_offsets
 
-# A dimension is joined by broadcast only when its counted size is at most this.
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def distinct_subjects(feeding: DataFrame) -> DataFrame:
@@ -80,9 +78,8 @@ class Dimensions:
 
     def course_lookup(self) -> DataFrame:
         """(course_name, subject_name) -> lowest course_id, one row per pair."""
-        names = self.subjects.groupBy("subject_name").agg(F.min("subject_id").alias("subject_id"))
         return (
-            self.courses.join(names, "subject_id")
+            self.courses.join(self.subjects, "subject_id")
             .groupBy("course_name", "subject_name")
             .agg(F.min("course_id").alias("course_id"))
         )
@@ -166,12 +163,3 @@ def package_course_bridge(feeding: DataFrame, dims: Dimensions) -> DataFrame:
         .select("package_id", "course_id")
         .distinct()
     )
-
-
-def lookup_join(left: DataFrame, lookup: DataFrame, on: list[str], how: str = "left",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its counted size is
-    within ``max_rows``; larger lookups use a shuffle join (AQE splits skew)."""
-    if lookup.count() <= max_rows:
-        lookup = F.broadcast(lookup)
-    return left.join(lookup, on, how)

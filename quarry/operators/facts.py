@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.dimensions import Dimensions, lookup_join
+from quarry.operators.dimensions import Dimensions
 from quarry.operators.ordering import expand_counted_rows, with_offsets
 
 DEFAULT_USER_ID = 1000
@@ -30,8 +30,8 @@ def named_facts(accepted: DataFrame) -> DataFrame:
 def resolve_ids(named: DataFrame, dims: Dimensions) -> DataFrame:
     """Attach course_id (first subject's course) and package_id; lines are
     never multiplied because each lookup holds one row per name."""
-    with_course = lookup_join(named, dims.course_lookup(), ["course_name", "subject_name"])
-    return lookup_join(with_course, dims.package_lookup(), ["package_name"])
+    with_course = named.join(dims.course_lookup(), ["course_name", "subject_name"], "left")
+    return with_course.join(dims.package_lookup(), ["package_name"], "left")
 
 
 def fact_rows(named: DataFrame, dims: Dimensions, user_id: int = DEFAULT_USER_ID,

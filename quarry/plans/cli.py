@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 from quarry.plans import orders, social
 from quarry.sources.sheets import read_order_csv
+from quarry.sources.tables import table_exists
 
 
 def _known(spark: SparkSession, folder: str | None):
@@ -27,10 +28,9 @@ def _known(spark: SparkSession, folder: str | None):
             spark.createDataFrame([], "course_id bigint, course_name string, subject_id bigint"),
             spark.createDataFrame([], "package_id bigint, package_name string"),
         )
-    try:
+    if table_exists(spark, f"{folder}/subjects"):
         return tuple(spark.read.parquet(f"{folder}/{t}") for t in ("subjects", "courses", "packages"))
-    except Exception:
-        return orders.known_dimensions(spark, folder)
+    return orders.known_dimensions(spark, folder)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -22,7 +22,7 @@ from quarry.operators import facts as FX
 from quarry.operators import reports as R
 from quarry.operators import sheet as S
 from quarry.session import new_run_dir
-from quarry.sources.tables import overwrite_partitions, read_table, write_table
+from quarry.sources.tables import overwrite_partitions, read_table, table_exists, write_table
 
 ORDER_AS_OF = "2026-03-01"
 RANGE_START = "2025-01-01"
@@ -175,7 +175,7 @@ def resolve_course(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF) -> Dat
         .distinct()
         .withColumn("subject_name", F.get(C.split_subjects(F.col("subjects")), 0))
     )
-    return D.lookup_join(pairs, dims.course_lookup(), ["course_name", "subject_name"]).select(
+    return pairs.join(dims.course_lookup(), ["course_name", "subject_name"], "left").select(
         "course_name", "subjects", "course_id"
     )
 
@@ -189,7 +189,7 @@ def resolve_package(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF) -> Da
         .distinct()
         .withColumn("package_name", F.col("duration"))
     )
-    return D.lookup_join(values, dims.package_lookup(), ["package_name"]).select("duration", "package_id")
+    return values.join(dims.package_lookup(), ["package_name"], "left").select("duration", "package_id")
 
 
 # ---------------------------------------------------------------- facts
@@ -271,11 +271,9 @@ class OrderLoad:
 
 
 def _max_existing_id(spark: SparkSession, path: str, column: str) -> int:
-    try:
-        row = spark.read.parquet(path).agg(F.max(column).alias("m")).first()
-    except Exception:
+    if not table_exists(spark, path):
         return 0
-    return int(row["m"]) if row and row["m"] is not None else 0
+    return int(spark.read.parquet(path).agg(F.max(column)).first()[0] or 0)
 
 
 def run_order_etl(
@@ -328,7 +326,11 @@ def run_order_etl(
         *(spark.read.parquet(load.path(t)) for t in ("subjects", "courses", "packages")),
         dims.new_subjects, dims.new_courses, dims.new_packages,
     )
-    write_table(D.package_course_bridge(feeding, stored), load.path("package_courses"))
+    bridge = D.package_course_bridge(feeding, stored)
+    if mode == "append" and table_exists(spark, load.path("package_courses")):
+        bridge = bridge.unionByName(spark.read.parquet(load.path("package_courses"))).distinct()
+    write_table(bridge, load.path("_next/package_courses"))
+    write_table(spark.read.parquet(load.path("_next/package_courses")), load.path("package_courses"))
 
     facts = FX.assign_order_ids(FX.fact_rows(FX.named_facts(S.accepted_lines(lines)), stored))
     first_id = _max_existing_id(spark, load.path("orders"), "order_id") if mode == "append" else 0

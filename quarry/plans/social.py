@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.timeparts import month_label, utc_date
 from quarry.operators import social as SO
 from quarry.session import new_run_dir
-from quarry.sources.tables import overwrite_partitions, read_table, write_table
+from quarry.sources.tables import overwrite_partitions, read_table, table_exists, write_table
 from quarry.sources.topic import publish_messages, read_topic
 
 COLLECTION_AS_OF = "2026-02-15T00:00:00"
@@ -205,14 +205,6 @@ def _stamp(as_of) -> str:
     return t.strftime("%Y%m%dT%H%M%S")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def run_collection(spark: SparkSession, inputs: CollectionInputs, store: str, as_of=COLLECTION_AS_OF,
                    fetch_after=None, cap: int = SO.VIDEOS_PER_RESPONSE) -> str:
     """One collection run at ``as_of`` into ``store/<as_of>``; returns the folder.
@@ -226,7 +218,7 @@ def run_collection(spark: SparkSession, inputs: CollectionInputs, store: str, as
     """
     stamp = _stamp(as_of)
     out = f"{store}/{stamp}"
-    if _exists(spark, f"{out}/summary"):
+    if table_exists(spark, f"{out}/summary"):
         return out
     due = SO.accounts_due(inputs.roster, inputs.state, as_of)
     latest = SO.latest_fetches(due, inputs.profiles, as_of, after=fetch_after)
@@ -284,7 +276,7 @@ VIDEO_TABLE_SCHEMA = (
 def _added_videos(spark: SparkSession, added: str) -> DataFrame:
     """Rows appended by runs, with their run partition (empty before the first run)."""
     schema = VIDEO_TABLE_SCHEMA + ", run string"
-    if not _exists(spark, added):
+    if not table_exists(spark, added):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(added)
 

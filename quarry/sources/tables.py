@@ -2,30 +2,25 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``.
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-    With ``spread``, a table that arrives in fewer splits than the session has
-    task slots (a small file with one row group) is dealt round-robin over the
-    slots, so the row-level cleaning that follows runs in parallel. A large
-    table already arrives in many splits and is read as it is.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        df = spread_out(df)
-    return df
-
-
-def spread_out(df: DataFrame) -> DataFrame:
-    """Round-robin a frame over the session's task slots when it has fewer
-    partitions than slots; otherwise return it unchanged."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written Parquet files to ``path``. Only a missing path or
+    one without files counts as no; any other error is raised."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None,

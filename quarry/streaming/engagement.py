@@ -16,18 +16,11 @@ from quarry.functions.scoring import raw_engagement_score
 from quarry.operators.social import VIDEO_COLUMNS, route_messages
 from quarry.sources.topic import RECORD_SCHEMA, Topic
 from quarry.streaming.events import run_to_end
+from quarry.sources.tables import table_exists
 
 SCORED_COLUMNS = ["partition", "offset", *VIDEO_COLUMNS, "engagement_score"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def message_stream(spark: SparkSession, topic, starting: str = "earliest", checkpoint: str | None = None,
                    files_per_trigger: int | None = None) -> DataFrame:
     """Records of the topic as a stream: key, value, topic, partition, offset, timestamp."""
@@ -50,7 +43,7 @@ def message_stream(spark: SparkSession, topic, starting: str = "earliest", check
     if checkpoint is None:
         raise ValueError("a latest start needs the checkpoint folder to keep its offsets")
     start_path = f"{checkpoint}/starting_offsets"
-    if not _exists(spark, start_path):
+    if not table_exists(spark, start_path):
         # One row per topic partition: a small, bounded table.
         (
             spark.read.schema(RECORD_SCHEMA).parquet(folder)
@@ -91,23 +84,18 @@ def write_batch_once(batch: DataFrame, batch_id: int, table: str, jdbc_url: str
     written, and a batch whose id is recorded is skipped. In a folder table
     the rows land in the batch's own ``batch_id`` partition with dynamic
     overwrite, so a batch that failed between writing and recording replaces
-    its own rows when retried.
+    its own rows when retried. In a database, a retry appends only the rows that
+    the table does not have for this batch.
     """
     spark = batch.sparkSession
     props = jdbc_properties or {}
     name = jdbc_table or table
     if jdbc_url:
-        ids = spark.createDataFrame([(batch_id,)], "batch_id bigint")
-        try:
-            done = spark.read.jdbc(jdbc_url, f"{name}_batches", properties=props)
-            if done.where(F.col("batch_id") == batch_id).limit(1).count():
-                return
-        except Exception:
-            pass
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").jdbc(
-            jdbc_url, name, properties=props
-        )
-        ids.write.mode("append").jdbc(jdbc_url, f"{name}_batches", properties=props)
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # Appending no rows creates the table before the first batch.
+        rows.limit(0).write.mode("append").jdbc(jdbc_url, name, properties=props)
+        stored = spark.read.jdbc(jdbc_url, name, properties=props)
+        rows_not_stored(rows, stored, batch_id).write.mode("append").jdbc(jdbc_url, name, properties=props)
         return
     if batch_recorded(spark, table, batch_id):
         return
@@ -115,9 +103,14 @@ def write_batch_once(batch: DataFrame, batch_id: int, table: str, jdbc_url: str
     record_batch(spark, table, batch_id)
 
 
+def rows_not_stored(rows: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+    """The rows of a batch that an earlier try has not written, by their place in the topic."""
+    return rows.join(stored.where(F.col("batch_id") == batch_id).select("partition", "offset"), ["partition", "offset"], "left_anti").select(*rows.columns)
+
+
 def batch_recorded(spark: SparkSession, table: str, batch_id: int) -> bool:
     log = f"{table}_batches"
-    return _exists(spark, log) and spark.read.parquet(log).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    return table_exists(spark, log) and spark.read.parquet(log).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
 
 def write_batch_rows(batch: DataFrame, batch_id: int, table: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.timeparts import month_label, utc_date, utc_hour
 from quarry.operators.social import route_messages
-from quarry.sources.tables import overwrite_partitions, write_table
+from quarry.sources.tables import overwrite_partitions, table_exists, write_table
 from quarry.streaming.events import run_to_end
 
 METRIC_COLUMNS = ["video_id", "hour", "like_count", "comment_count", "view_count", "share_count", "collected_at"]
@@ -42,14 +42,6 @@ def latest_per_hour(rows: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark, path):
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def upsert_hourly(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
     fresh = latest_per_hour(batch)
@@ -57,7 +49,7 @@ def upsert_hourly(batch: DataFrame, batch_id: int, table: str) -> None:
     if not months:
         return
     merged = fresh
-    if _exists(spark, table):
+    if table_exists(spark, table):
         stored = spark.read.parquet(table).where(F.col("month").isin(months))
         merged = latest_per_hour(stored.unionByName(fresh))
     # The merge reads the partitions it replaces, so it is staged first.

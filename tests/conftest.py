@@ -34,9 +34,3 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf01(data_root):
     return os.path.join(data_root, "sf0.01")
-
-
-def rows_of(df, order=None):
-    """Rows as sorted tuples (None sorts first) for order-insensitive checks."""
-    rows = [tuple(r) for r in df.collect()]
-    return sorted(rows, key=lambda t: tuple((v is not None, v) for v in t))

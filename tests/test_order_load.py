@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from quarry.plans import orders
 from quarry.session import new_run_dir
 
-from conftest import rows_of
+from result_rows import rows_of
 
 
 def test_second_load_renumbers_nothing_and_continues_ids(spark, sf001):

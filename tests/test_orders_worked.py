@@ -13,7 +13,7 @@ from quarry.operators import sheet as S
 from quarry.operators.ordering import with_offsets
 from quarry.plans import orders as O
 
-from conftest import rows_of
+from result_rows import rows_of
 
 AS_OF = "2023-03-15"
 # Made-up sheet lines; line 8 is too large, line 9 is empty, line 10 holds

@@ -11,7 +11,7 @@ from quarry.session import new_run_dir
 from quarry.sources.payloads import read_profiles
 from quarry.sources.sheets import read_order_csv
 
-from conftest import rows_of
+from result_rows import rows_of
 
 FACTS = "order_id bigint, user_id bigint, course_id bigint, package_id bigint, order_date date, amount decimal(10,2), payment_status string"
 

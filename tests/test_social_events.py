@@ -14,7 +14,7 @@ from quarry.plans import events as EV
 from quarry.sources.sheets import infer_csv_types
 from quarry.sources.tables import read_table
 
-from conftest import rows_of
+from result_rows import rows_of
 
 AS_OF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
 ROSTER = "username string, url string"

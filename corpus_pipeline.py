@@ -18,7 +18,7 @@ from quarry.sources.tables import read_table
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    model = quality.fitted_quality(docs, read_table(spark, sf_dir, "labels", spread=False))
+    model = quality.fitted_quality(docs, read_table(spark, sf_dir, "labels"))
     return quality.with_quality(docs, model, "_quality").where(F.col("_quality") >= quality.THRESHOLD).drop("_quality")
 
 
@@ -33,7 +33,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    found = decontamination.with_benchmark_matches(docs, read_table(spark, sf_dir, "benchmark", spread=False))
+    found = decontamination.with_benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
     return found.where(F.size("matches") == 0).drop("matches")
 
 
@@ -58,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents", spread=False)
+    docs = read_table(spark, sf_dir, "documents")
     folder = new_run_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"

@@ -194,7 +194,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and its decoded text,
     by which two tokenizers can be compared."""
     vocabulary = read_vocabulary()
-    docs = read_table(spark, data_dir, "documents", spread=False).select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return with_decoded(with_tokens(docs, vocabulary), vocabulary).select(
         "doc_id", (F.length("tokens") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -132,6 +132,6 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: floa
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the item and how much of it."""
-    docs = read_table(spark, data_dir, "documents", spread=False).select("doc_id", "text")
-    found = with_benchmark_matches(docs, read_table(spark, data_dir, "benchmark", spread=False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = with_benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", F.explode("matches").alias("m")).select("doc_id", "m.item_id", "m.coverage")

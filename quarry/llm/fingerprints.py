@@ -135,4 +135,4 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents, with the effect of an edit."""
-    return edit_sensitivity(read_table(spark, data_dir, "documents", spread=False))
+    return edit_sensitivity(read_table(spark, data_dir, "documents"))

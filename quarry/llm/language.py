@@ -142,7 +142,7 @@ def with_language(docs: DataFrame, model: LanguageModel, out: str = "language")
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned outside the held-out quarter."""
-    docs = read_table(spark, data_dir, "documents", spread=False)
+    docs = read_table(spark, data_dir, "documents")
     held_out = in_fold(F.col("doc_id"), 4, 2)
     known = docs.select("doc_id", "lang").where(F.col("doc_id").isNotNull() & ~held_out)
     model = train_language(*training_texts(docs, known, "lang", TRAINING_DOCUMENTS))

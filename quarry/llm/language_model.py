@@ -261,6 +261,6 @@ def scored_texts(docs: DataFrame, learned: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document; a seventh is held out from learning."""
-    docs = read_table(spark, data_dir, "documents", spread=False)
+    docs = read_table(spark, data_dir, "documents")
     held_out = in_fold(F.col("doc_id"), 7, 2)
     return scored_texts(docs.withColumn("learned", F.col("doc_id").isNotNull() & ~held_out), "learned").withColumn("held_out", held_out)

@@ -308,4 +308,4 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and near-duplicate group of every document in ``documents``."""
-    return similar_documents(read_table(spark, data_dir, "documents", spread=False))
+    return similar_documents(read_table(spark, data_dir, "documents"))

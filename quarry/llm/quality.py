@@ -133,7 +133,7 @@ def fitted_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether its labels were held out."""
-    docs = read_table(spark, data_dir, "documents", spread=False).select("doc_id", "text")
-    model = fitted_quality(docs, read_table(spark, data_dir, "labels", spread=False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fitted_quality(docs, read_table(spark, data_dir, "labels"))
     return with_quality(docs, model, "score").select(
         "doc_id", in_fold(F.col("doc_id"), 5, 0).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

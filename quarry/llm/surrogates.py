@@ -151,4 +151,4 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
     """All documents, personal data replaced."""
-    return with_surrogates(read_table(spark, data_dir, "documents", spread=False), key)
+    return with_surrogates(read_table(spark, data_dir, "documents"), key)

@@ -144,8 +144,8 @@ def with_toxicity(docs: DataFrame, lexicon: ToxicLexicon, out: str = "toxicity")
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a lexicon learned outside the held-out third."""
-    docs = read_table(spark, data_dir, "documents", spread=False).select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels", spread=False)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels")
     held_out = in_fold(F.col("doc_id"), 3, 1)
     lexicon = learned_lexicon(*training_texts(docs, labels.where(F.col("doc_id").isNotNull() & ~held_out), "toxic", TRAINING_DOCUMENTS))
     return with_toxicity(docs, lexicon, "score").select(

@@ -96,4 +96,4 @@ def judged_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule and verdict for the url of every page."""
     rules = spark.createDataFrame(RULES, "verdict string, host string, path string")
-    return judged_urls(read_table(spark, data_dir, "pages", spread=False), rules)
+    return judged_urls(read_table(spark, data_dir, "pages"), rules)

@@ -94,7 +94,7 @@ def learned_lexicon(texts: list[str], labels: list[int], entries: int = LEXICON_
     in clean texts and never in toxic ones. Without toxic texts the lexicon is empty.
     """
     y = np.array(labels, bool)
-    halves = np.arange(len(y)) % 2 == 0
+    halves = np.where(y, np.cumsum(y), np.cumsum(~y)) % 2 == 0  # each with half of either label
 
     def lexicon(use: np.ndarray) -> ToxicLexicon:
         toxic, clean, total = Counter(), Counter(), [max((use & y).sum(), 1), max((use & ~y).sum(), 1)]

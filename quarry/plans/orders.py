@@ -135,9 +135,16 @@ def split_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored(df: DataFrame, table: str) -> DataFrame:
+    """Write a table into a folder of its own and read it back."""
+    path = f"{new_run_dir(df.sparkSession, table)}/{table}"
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def split_invalid_rows(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF) -> DataFrame:
-    """Quarantined lines with their sorted rejection reasons."""
-    return S.rejected_lines(_cleaned(spark, data_dir, as_of))
+    """The quarantine table: rejected lines with their sorted reasons."""
+    return _stored(S.rejected_lines(_cleaned(spark, data_dir, as_of)), "quarantine")
 
 
 # ---------------------------------------------------------------- dimensions
@@ -158,12 +165,13 @@ def distinct_packages(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF) ->
 def upsert_dimensions(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF) -> DataFrame:
     """Every subject, course and package after the load, tagged by dimension."""
     _, dims = _dims(spark, data_dir, as_of)
-    return D.dimension_rows(dims)
+    tables = (_stored(df, name) for name, df in (("subjects", dims.subjects), ("courses", dims.courses), ("packages", dims.packages)))
+    return D.dimension_rows(D.Dimensions(*tables, dims.new_subjects, dims.new_courses, dims.new_packages))
 
 
 def package_course_bridge(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF) -> DataFrame:
     cleaned, dims = _dims(spark, data_dir, as_of)
-    return D.package_course_bridge(S.feeding_lines(cleaned), dims)
+    return _stored(D.package_course_bridge(S.feeding_lines(cleaned), dims), "package_courses")
 
 
 def resolve_course(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF) -> DataFrame:

@@ -40,7 +40,7 @@ SMALL_GROUP = 8
 SPARE = 0.25
 #: Signatures gathered in a task before they are handed on.
 FLUSH = 1_000_000
-SKETCH_LONGS = 16
+SKETCH_LONGS = 32
 
 _COUNT, _SAME, _PAIR, _MEMBER = range(4)
 _FOUND = "kind byte, a bigint, b bigint, spare bigint, sketch array<bigint>"

@@ -83,18 +83,18 @@ def text_key(words: np.ndarray, at: np.ndarray) -> np.ndarray:
 def _count_blocks(parts: int):
     """For each part of the hash space: the words of each text, and the counted bigrams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, pairs, count = [], [], 0
+        held, pairs, count, rows_before = [], [], 0, 0
 
         def blocks() -> pa.RecordBatch:
-            key, learned, entry = (np.concatenate(x) for x in zip(*held))
+            row, key, learned, entry = (np.concatenate(x) for x in zip(*held))
             bigram = _counted(np.concatenate(pairs))
             rows = []
             part, pair_part = ((x & _HASH).astype(np.int64) % parts for x in (entry, bigram))
-            order, pair_order = np.argsort(part, kind="stable"), np.argsort(pair_part, kind="stable")
+            order, pair_order = np.lexsort((row, part)), np.argsort(pair_part, kind="stable")
             cuts, pair_cuts = (np.searchsorted(x, np.arange(parts + 1)) for x in (part[order], pair_part[pair_order]))
             for p in range(parts):
                 at = order[cuts[p]: cuts[p + 1]]
-                first = np.flatnonzero(np.append(True, key[at][1:] != key[at][:-1])[: len(at)])
+                first = np.flatnonzero(np.append(True, row[at][1:] != row[at][:-1])[: len(at)])
                 rows.append((p, key[at][first].tobytes(), learned[at][first].tobytes(),
                              np.diff(np.append(first, len(at))).astype(np.int32).tobytes(), entry[at].tobytes(),
                              bigram[pair_order[pair_cuts[p]: pair_cuts[p + 1]]].tobytes()))
@@ -114,11 +114,12 @@ def _count_blocks(parts: int):
                 while len(distinct):
                     learned = piece.column("learned").to_numpy(zero_copy_only=False).astype(np.int8)
                     entry = np.minimum(counts, 65_535).astype(np.uint64) << np.uint64(48) | distinct
-                    held.append((text_key(words, at)[own], learned[own], entry))
+                    held.append((own + rows_before, text_key(words, at)[own], learned[own], entry))
                     more = counts > 65_535
                     own, distinct, counts = own[more], distinct[more], counts[more] - 65_535
                 pairs.append(_bigrams(words, at)[learned[owner] == 1])
                 count += len(words)
+                rows_before += piece.num_rows
                 if count > FLUSH:
                     yield blocks()
                     held, pairs, count = [], [], 0

@@ -117,16 +117,23 @@ def test_fingerprints_and_edits(spark):
     assert fingerprints.merged(half) == half[0]
 
 
-def test_base_scores_are_exact(spark):
-    texts = ["a b a", "b C", None, "z z z", "a b a"]
-    docs = texts_frame(spark, texts).withColumn("learned", F.col("doc_id") != 3)
+@pytest.mark.parametrize("texts, held_out", [
+    (["a b a", "b C", None, "z z z", "a b a"], [3]),
+    (["a b a", "a b a", "c", "c", "c"], []),
+    (["a b a", "a b a", "c", "c", "c"], [0, 3]),
+    (["a b", "x " * 70_000, "a x", "b"], []),
+])
+def test_base_scores_are_exact(spark, texts, held_out):
+    docs = texts_frame(spark, texts).coalesce(1).withColumn("learned", ~F.col("doc_id").isin(held_out))
     tokens = [words_of(t) + [""] for t in texts]
-    learned = [w for i, ws in enumerate(tokens) if i != 3 for w in ws]
-    for r in language_model.scored_texts(docs, "learned").collect():
+    learned = [w for i, ws in enumerate(tokens) if i not in held_out for w in ws]
+    found = language_model.scored_texts(docs, "learned").collect()
+    assert len(found) == len(texts)
+    for r in found:
         own = tokens[r.doc_id]
         expected = sum(math.log10((learned.count(w) + 1) / (len(learned) + len(set(learned)) + 1)) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in learned for w in own), len(learned))
-        assert abs(r.base_score - expected) < 1e-9 and r.score < 0
+        assert math.isclose(r.base_score, expected, rel_tol=1e-9) and r.score < 0
 
 
 def test_reordered_benchmark_passages_are_found(spark):

@@ -2,9 +2,9 @@
 
 N-gram counts are rounded down to steps that grow by about a half. An n-gram with
 the s-th step is entered s times, under the numbers 1 to s, so probing number
-after number until one is missing gives its step back. The filter has a fixed
-size and goes to all workers. When it is full, the rarest n-grams stay outside and
-are left to smoothing.
+after number until one is missing gives its step back. The filter has room for every
+n-gram of the training texts. It goes to the workers in blocks, which they load one
+after another when there are several.
 
 Exact word counts, for the plain unigram score, never leave the workers: words
 meet their counts in parts, and each text adds up what the parts say.
@@ -12,12 +12,13 @@ meet their counts in parts, and each text adds up what the parts say.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.labelled import in_fold
@@ -25,11 +26,13 @@ from quarry.llm.words import mixed, slices, word_hashes
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table
 
-#: Size of the filter that every worker gets.
-FILTER_BYTES = 2**25
+#: Size up to which parts of the filter are sent together; a larger part goes alone.
+BLOCK_BYTES = 2**26
+#: Tokens that a task holds while it loads one block after another.
+HELD_TOKENS = 8_000_000
 PROBES = 5
-#: Bits for each entry at least, for about 2 % false hits.
-BITS_PER_ENTRY = 8
+#: Bits for each entry, for about 0.5 % false hits.
+BITS_PER_ENTRY = 12
 #: Weight of the bigram estimate against the unigram one.
 BIGRAM_WEIGHT = 0.2
 FLUSH = 1_000_000
@@ -135,86 +138,114 @@ def _entries(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.repeat(hashes, steps), number
 
 
-def _bits(hashes: np.ndarray, number: np.ndarray | int, size: int) -> Iterator[np.ndarray]:
+def _bits(hashes: np.ndarray, number: np.ndarray, size: np.ndarray | int) -> Iterator[np.ndarray]:
     h = mixed(hashes + np.uint64(1 << 50) * np.asarray(number, np.uint64), 14)
     step = mixed(h, 15) | np.uint64(1)
     for k in range(PROBES):
-        yield ((h + np.uint64(k) * step) % np.uint64(size)).astype(np.int64)
+        yield ((h + np.uint64(k) * step) % np.asarray(size, np.uint64)).astype(np.int64)
 
 
-def _part_model(parts: int, filter_bytes: int):
+def _part_model(table: pa.Table) -> pa.Table:
     """Unigram sums of the texts in one part, and the part's share of the filter."""
-    def run(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        keys, learned, sizes, words = read("keys", np.int64), read("learned", np.int8), read("sizes", np.int32), read("words", np.uint64)
-        known, counts = _summed(words[np.repeat(learned == 1, sizes)])
-        hashes, times = words & _HASH, (words >> np.uint64(48)).astype(np.int64)
-        if len(known):
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            found = np.where(known[place] == hashes, counts[place], 0)
-        else:
-            found = np.zeros(len(hashes), np.int64)
-        at = np.concatenate([[0], np.cumsum(sizes)])
-        total = lambda x: (lambda c: c[at[1:]] - c[at[:-1]])(np.concatenate([[0], np.cumsum(x)]))
-        logs, n_known = total(times * np.log10(found + 1.0)), total(times * (found > 0))
-        once = np.unique(keys, return_index=True)[1] if len(keys) else np.zeros(0, np.int64)
-
-        pairs, pair_counts = _summed(read("bigrams", np.uint64))
-        grams, gram_counts = np.concatenate([known, pairs]), np.concatenate([counts, pair_counts])
-        size = filter_bytes // parts * 8
-        steps = np.searchsorted(_STEPS, gram_counts, "right") - 1
-        by_count = np.argsort(-gram_counts, kind="stable")
-        room = np.searchsorted(np.cumsum(steps[by_count]), size // BITS_PER_ENTRY, "right")
-        least = int(gram_counts[by_count[room]]) + 1 if room < len(by_count) else 1
-        kept = gram_counts >= least
-        bits = np.zeros(size, bool)
-        for place in _bits(*_entries(grams[kept], gram_counts[kept]), size):
-            bits[place] = True
-        model = pa.table({
-            "key": pa.array([None], pa.int64()), "logs": [float(counts.sum())], "known": pa.array([len(known)], pa.int64()),
-            "part": pa.array([int(table.column("part")[0].as_py())], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-        texts = pa.table({
-            "key": keys[once], "logs": logs[once], "known": pa.array(n_known[once], pa.int64()),
-            "part": pa.nulls(len(once), pa.int32()), "bits": pa.nulls(len(once), pa.binary())})
-        return pa.concat_tables([model, texts])
-    return run
+    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+    keys, learned, sizes, words = read("keys", np.int64), read("learned", np.int8), read("sizes", np.int32), read("words", np.uint64)
+    known, counts = _summed(words[np.repeat(learned == 1, sizes)])
+    hashes, times = words & _HASH, (words >> np.uint64(48)).astype(np.int64)
+    if len(known):
+        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        found = np.where(known[place] == hashes, counts[place], 0)
+    else:
+        found = np.zeros(len(hashes), np.int64)
+    at = np.concatenate([[0], np.cumsum(sizes)])
+    total = lambda x: (lambda c: c[at[1:]] - c[at[:-1]])(np.concatenate([[0], np.cumsum(x)]))
+    logs, n_known = total(times * np.log10(found + 1.0)), total(times * (found > 0))
+    once = np.unique(keys, return_index=True)[1] if len(keys) else np.zeros(0, np.int64)
+
+    pairs, pair_counts = _summed(read("bigrams", np.uint64))
+    grams, gram_counts = np.concatenate([known, pairs]), np.concatenate([counts, pair_counts])
+    entries, number = _entries(grams, gram_counts)
+    bits = np.zeros(-(-len(entries) * BITS_PER_ENTRY // 8) * 8, bool)
+    for place in _bits(entries, number, len(bits)) if len(entries) else ():
+        bits[place] = True
+    model = pa.table({
+        "key": pa.array([None], pa.int64()), "logs": [float(counts.sum())], "known": pa.array([len(known)], pa.int64()),
+        "part": pa.array([int(table.column("part")[0].as_py())], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+    texts = pa.table({
+        "key": keys[once], "logs": logs[once], "known": pa.array(n_known[once], pa.int64()),
+        "part": pa.nulls(len(once), pa.int32()), "bits": pa.nulls(len(once), pa.binary())})
+    return pa.concat_tables([model, texts])
 
 
 @dataclass
-class BloomModel:
-    """Quantised n-gram counts in ``parts`` filters of equal size, side by side."""
+class FilterBlock:
+    """The filters of some parts of the hash space, one behind the other."""
 
     bits: np.ndarray
-    parts: int
-    total: int
-    distinct: int
-
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Rounded counts of n-gram hashes, by probes for one step after another."""
-        size = len(self.bits) * 8 // self.parts
-        base = (hashes.astype(np.int64) % self.parts) * size
-        steps = np.zeros(len(hashes), np.int64)
-        open_ = np.arange(len(hashes))
+    first: np.ndarray  # bit at which each part begins
+    size: np.ndarray  # bits of each part; 0 for parts of other blocks
+
+    def steps(self, hashes: np.ndarray) -> np.ndarray:
+        """Steps of n-gram hashes, by probes for one after another; 0 outside the block."""
+        part = hashes.astype(np.int64) % len(self.size)
+        steps = np.zeros(len(hashes), np.uint8)
+        open_ = np.flatnonzero(self.size[part])
         while len(open_):
             hit = np.ones(len(open_), bool)
-            for place in _bits(hashes[open_], steps[open_] + 1, size):
-                at = base[open_] + place
+            own = part[open_]
+            for place in _bits(hashes[open_], steps[open_] + 1, self.size[own]):
+                at = self.first[own] + place
                 hit &= (self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
             open_ = open_[hit]
             steps[open_] += 1
-        return _STEPS[steps]
-
-    def scores(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """log10 probability of each token sequence."""
-        single, back = np.unique(words, return_inverse=True)
-        own = self.counts(single)[back]
-        pair = self.counts(_bigrams(words, at))
-        before = np.concatenate([own[-1:], own[:-1]])
-        before[at[:-1]] = self.counts(np.array([_END]))[0]
-        plain = (own + 1) / (self.total + self.distinct + 1)
-        chance = (1 - BIGRAM_WEIGHT) * plain + BIGRAM_WEIGHT * np.where(before > 0, np.minimum(pair / np.maximum(before, 1), 1), plain)
-        total = np.concatenate([[0.0], np.cumsum(np.log10(chance))])
-        return total[at[1:]] - total[at[:-1]]
+            open_ = open_[steps[open_] < len(_STEPS) - 1]
+        return steps
+
+
+def _filter_blocks(shares: Iterable[Row], parts: int) -> Iterator[FilterBlock]:
+    """The shares (part, bits) put together up to BLOCK_BYTES."""
+    held, total = [], 0
+
+    def block() -> FilterBlock:
+        first, size = np.zeros(parts, np.int64), np.zeros(parts, np.int64)
+        own = [r.part for r in held]
+        size[own] = [len(r.bits) * 8 for r in held]
+        first[own] = np.cumsum(size[own]) - size[own]
+        return FilterBlock(np.frombuffer(b"".join(r.bits for r in held), np.uint8), first, size)
+
+    for share in shares:
+        if held and total + len(share.bits) > BLOCK_BYTES:
+            yield block()
+            held, total = [], 0
+        held.append(share)
+        total += len(share.bits)
+    if held:
+        yield block()
+
+
+def _counts(blocks: list[Broadcast], pieces: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """Rounded counts of each piece's n-gram hashes; every block is loaded once."""
+    steps = [np.zeros(len(p), np.uint8) for p in pieces]
+    for shared in blocks:
+        block = shared.value
+        for hashes, found in zip(pieces, steps):
+            found += block.steps(hashes)
+        if len(blocks) > 1:
+            # A broadcast keeps what it has loaded; only one block is to be in memory.
+            del block
+            vars(shared).pop("_value", None)
+    return (_STEPS[s] for s in steps)
+
+
+def _scores(counts: np.ndarray, back: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """log10 probability of each token sequence, from the counts of its distinct
+    words and then of its bigrams."""
+    own, pair = counts[: len(counts) - len(back)][back], counts[len(counts) - len(back):]
+    # Every text ends with the end token, which also stands before the next one.
+    before = np.concatenate([own[-1:], own[:-1]])
+    plain = (own + 1) / size
+    chance = (1 - BIGRAM_WEIGHT) * plain + BIGRAM_WEIGHT * np.where(before > 0, np.minimum(pair / np.maximum(before, 1), 1), plain)
+    total = np.concatenate([[0.0], np.cumsum(np.log10(chance))])
+    return total[at[1:]] - total[at[:-1]]
 
 
 def scored_texts(docs: DataFrame, learned: str) -> DataFrame:
@@ -233,23 +264,34 @@ def scored_texts(docs: DataFrame, learned: str) -> DataFrame:
     found = (
         docs.select("text", "learned")
         .mapInArrow(_count_blocks(parts), "part int, keys binary, learned binary, sizes binary, words binary, bigrams binary")
-        .groupBy("part").applyInArrow(_part_model(parts, FILTER_BYTES), "key bigint, logs double, known bigint, part int, bits binary")
+        .groupBy("part").applyInArrow(_part_model, "key bigint, logs double, known bigint, part int, bits binary")
         .checkpoint()
     )
-    # FILTER_BYTES in all, whatever the input's size.
-    shares = {r.part: r for r in found.where("part is not null").collect()}
-    total, distinct = int(sum(r.logs for r in shares.values())), sum(r.known for r in shares.values())
-    empty = bytes(FILTER_BYTES // parts)
-    bits = np.frombuffer(b"".join(bytes(shares[p].bits) if p in shares else empty for p in range(parts)), np.uint8)
-    shared = spark.sparkContext.broadcast(BloomModel(bits, parts, total, distinct))
+    models = found.where("part is not null")
+    total, distinct = (int(n or 0) for n in models.agg(F.sum("logs"), F.sum("known")).first())
+    shares = models.select("part", "bits").toLocalIterator()
+    blocks = [spark.sparkContext.broadcast(b) for b in _filter_blocks(shares, parts)]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+
+        def scored() -> Iterator[pa.RecordBatch]:
+            for (ids, key, at, back, _), counts in zip(held, _counts(blocks, [h[-1] for h in held])):
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(key), pa.array(np.diff(at)), pa.array(_scores(counts, back, at, total + distinct + 1))],
+                    names=["doc_id", "key", "n_tokens", "score"])
+
         for batch in batches:
             for piece in slices(batch, "text"):
                 words, at = tokens(piece.column("text"))
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array(text_key(words, at)), pa.array(np.diff(at)), pa.array(shared.value.scores(words, at))],
-                    names=["doc_id", "key", "n_tokens", "score"])
+                single, back = np.unique(words, return_inverse=True)
+                held.append((piece.column("doc_id"), text_key(words, at), at, back.astype(np.int32), np.concatenate([single, _bigrams(words, at)])))
+                count += len(words)
+                if len(blocks) < 2 or count > HELD_TOKENS:
+                    yield from scored()
+                    held, count = [], 0
+        if held:
+            yield from scored()
 
     sums = found.where("part is null").groupBy("key").agg(F.sum("logs").alias("logs"), F.sum("known").alias("n_known"))
     size = float(np.log10(total + distinct + 1))

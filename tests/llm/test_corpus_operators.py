@@ -136,6 +136,18 @@ def test_base_scores_are_exact(spark, texts, held_out):
         assert math.isclose(r.base_score, expected, rel_tol=1e-9) and r.score < 0
 
 
+def test_language_model_keeps_every_ngram(spark, monkeypatch):
+    texts = [" ".join(WORDS[i: i + 40]) for i in range(0, 400, 40)] + ["w1 w0", None]
+    docs = texts_frame(spark, texts).withColumn("learned", F.lit(True))
+    whole = {r.doc_id: r.score for r in language_model.scored_texts(docs, "learned").collect()}
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(language_model, "HELD_TOKENS", 50)
+    assert {r.doc_id: r.score for r in language_model.scored_texts(docs, "learned").collect()} == whole
+    size = sum(map(len, map(set, map(words_of, texts)))) + len(texts) + 411
+    # Each word follows its predecessor in the only or in one of two places.
+    assert whole[1] > 38 * math.log10(0.8 * 2 / size + 0.2) + 3 * math.log10(0.8 * 2 / size + 0.2 / 12)
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = WORDS[:30]
     texts = [" ".join(["before", *item[15:], "between", *item[:15]]), " ".join(item[:10]), " ".join(WORDS[50:]), None, ""]

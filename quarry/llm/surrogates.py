@@ -5,7 +5,8 @@ the same punctuation, a secret another string of the same letters and length, an
 a name after a title another name of the same gender and script. Surrogates follow
 from a secret key and the entity, so an entity has the same surrogate wherever it
 occurs. Before use they are compared with each other and with all entities found;
-any that clash are drawn again.
+any that clash are drawn again, until none is left. Surrogates grow with the number
+of draws, so there are always enough of them.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table
 
-#: Draws for an entity; after the last one it may share its surrogate with another.
-DRAWS = 20
+#: Draws in which e-mail addresses, numbers and secrets keep their length and IP
+#: addresses their version; names grow from the second draw on.
+SAME_LENGTH_DRAWS = 4
 
 #: Titles before a name: men's and women's.
 MALE_TITLES = ["Mr", "Mister", "Herr", "Monsieur", "Señor", "господин"]
@@ -43,7 +45,7 @@ PATTERN = "|".join([
     r"((?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))",
     r"((?<![\w+])(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"
     r"|\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\w))",
-    r"""((?<=(?:token|key|secret|password)["']? {0,3}[=:] {0,3}["']?)[A-Za-z0-9+/_-]{12,}|(?<!\w)[0-9a-f]{32,64}(?!\w))""",
+    r"""((?<=(?:token|key|secret|password)["']? {0,3}[=:] {0,3}["']?)(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{12,}|(?<!\w)[0-9a-f]{32,64}(?!\w))""",
     rf"({_after(MALE_TITLES)}{_NAME}(?= {_NAME}))",
     rf"({_after(FEMALE_TITLES)}{_NAME}(?= {_NAME}))",
     rf"{_after(MALE_TITLES + FEMALE_TITLES)}{_NAME}|{_after(MALE_TITLES + FEMALE_TITLES, '[^ ]{1,31} ')}{_NAME}",
@@ -89,23 +91,28 @@ def surrogate(kind: Column, known: Column, draw: Column, key: str) -> Column:
                 .when(c.rlike("[A-Z]"), _letter(h, i, "ABCDEFGHIJKLMNOPQRSTUVWXYZ")).otherwise(c))
 
     letters = lambda text: F.array_join(F.transform(F.split(text, ""), like), "")
-    name = F.concat(*(F.element_at(F.array(*map(F.lit, SYLLABLES)), _draw(h, F.lit(i), len(SYLLABLES)) + 1) for i in range(4)),
+    more = F.greatest(draw - (SAME_LENGTH_DRAWS - 1), F.lit(0))
+    digits = F.substring(F.translate(F.sha2(h, 256), "abcdef", "012345"), F.lit(1), more)
+    syllable = lambda i: F.element_at(F.array(*map(F.lit, SYLLABLES)), _draw(h, i, len(SYLLABLES)) + 1)
+    name = F.concat(F.array_join(F.transform(F.sequence(F.lit(0), draw + 3), syllable), ""),
                     F.coalesce(*(F.when(kind == k, F.lit(e)) for k, e in ENDINGS.items())))
     name = F.initcap(F.when(known.rlike(r"^\p{IsCyrillic}"), F.translate(name, LATIN, CYRILLIC)).otherwise(name))
     return (
-        F.when(kind == "email", F.concat(letters(F.regexp_extract(known, r"^(.*)\.", 1)), F.regexp_extract(known, r"\.[^.]*$", 0)))
+        F.when(kind == "email", F.concat(letters(F.regexp_extract(known, r"^(.*)\.", 1)), digits, F.regexp_extract(known, r"\.[^.]*$", 0)))
+        .when((kind == "address") & (more > 0), F.concat(F.lit("fd"), F.substring(h, 1, 2), *(
+            x for i in range(3, 31, 4) for x in (F.lit(":"), F.substring(h, i, 4)))))
         .when(kind == "address", F.concat_ws(".", *((_draw(h, F.lit(i), 254) + 1).cast("string") for i in range(4))))
-        .when(kind.isin("number", "secret"), letters(known)).otherwise(name)
+        .when(kind.isin("number", "secret"), F.concat(letters(known), digits)).otherwise(name)
     )
 
 
 def _as_written(entity: Column, new: Column) -> Column:
-    """A number's new digits between the old punctuation; other surrogates as they are."""
+    """A number's new digits between the old punctuation, any more after it; other surrogates as they are."""
     filled = F.aggregate(
         F.split(entity["written"], ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("next")),
         lambda s, c: F.when(c.rlike("[0-9]"), F.struct(F.concat(s["out"], F.substring(new, s["next"], F.lit(1))).alias("out"), (s["next"] + 1).alias("next")))
         .otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["next"].alias("next"))),
-        lambda s: s["out"])
+        lambda s: F.concat(s["out"], F.substring(new, s["next"], F.length(new))))
     return F.when(entity["kind"] == "number", filled).otherwise(new)
 
 
@@ -113,16 +120,15 @@ def distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
     """(kind, known, surrogate) for distinct entities (kind, known), without clashes."""
     ensure_checkpoint_dir(found.sparkSession)
     chosen = found.select("kind", "known", F.lit(0).alias("draw")).distinct()
-    for last in [False] * (DRAWS - 1) + [True]:
+    while True:
         chosen = chosen.select("kind", "known", "draw", surrogate(F.col("kind"), F.col("known"), F.col("draw"), key).alias("surrogate")).checkpoint()
         order = Window.partitionBy("kind", "surrogate").orderBy("draw", "known")
         real = chosen.select("kind", F.col("known").alias("surrogate"), F.lit(True).alias("real"))
         judged = chosen.withColumn("place", F.row_number().over(order)).join(real, ["kind", "surrogate"], "left")
         clash = (F.col("place") > 1) | F.col("real").isNotNull()
-        if last or judged.where(clash).isEmpty():
-            break
+        if judged.where(clash).isEmpty():
+            return chosen.select("kind", "known", "surrogate")
         chosen = judged.select("kind", "known", (F.col("draw") + clash.cast("int")).alias("draw"))
-    return chosen.select("kind", "known", "surrogate")
 
 
 def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

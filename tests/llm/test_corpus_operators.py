@@ -108,6 +108,16 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert [got[i].text for i in (2, 3, 4)] == texts[2:] and got[0].score == "kept"
 
 
+def test_surrogates_never_run_out(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "SYLLABLES", ["ba", "do"])
+    # The names and addresses are made up for the test.
+    people = [("surname", f"Name{chr(97 + i % 26)}{chr(97 + i // 26)}") for i in range(100)]
+    people += [("email", f"{a}@{b}.de") for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"]
+    found = spark.createDataFrame(people, "kind string, known string")
+    new = {(r.kind, r.surrogate) for r in surrogates.distinct_surrogates(found, "key").collect()}
+    assert len(new) == len(people) and not new & set(people)
+
+
 def test_fingerprints_and_edits(spark):
     texts = [" ".join(WORDS), None, "", "a b", LONG]
     got = {r.doc_id: r for r in fingerprints.edit_sensitivity(texts_frame(spark, texts)).collect()}

@@ -45,13 +45,14 @@ PATTERN = "|".join([
     r"((?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))",
     r"((?<![\w+])(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"
     r"|\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\w))",
-    r"""((?<=(?:token|key|secret|password)["']? {0,3}[=:] {0,3}["']?)(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{12,}|(?<!\w)[0-9a-f]{32,64}(?!\w))""",
+    r"""((?<=(?i:token|key|secret|password)["']? {0,3}[=:] {0,3}["']?)(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{12,}"""
+    r"""|(?<!\w)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}|A[KS]IA[0-9A-Z]{16}|gh[a-z]_[A-Za-z0-9]{36,})(?!\w))""",
     rf"({_after(MALE_TITLES)}{_NAME}(?= {_NAME}))",
     rf"({_after(FEMALE_TITLES)}{_NAME}(?= {_NAME}))",
     rf"{_after(MALE_TITLES + FEMALE_TITLES)}{_NAME}|{_after(MALE_TITLES + FEMALE_TITLES, '[^ ]{1,31} ')}{_NAME}",
 ])
 #: Every text with an entity matches this cheaper pattern.
-HINT = r"[0-9@]|(?:token|key|secret|password)|(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\.? \p{Lu}"
+HINT = r"[0-9@]|(?i:token|key|secret|password)|A[KS]IA|gh[a-z]_|(?:" + "|".join(MALE_TITLES + FEMALE_TITLES) + r")\.? \p{Lu}"
 
 
 def entities(text: Column) -> Column:

@@ -108,6 +108,15 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert [got[i].text for i in (2, 3, 4)] == texts[2:] and got[0].score == "kept"
 
 
+@pytest.mark.parametrize("before, secret", [
+    # The secrets are made up for the test.
+    ("API_KEY=", "abcdefghijklmnop"), ("Password: ", "qwertyuiopasdf"), ("see ", "AKIA" + "MADEUPFORTESTING"), ("see ", "0123456789ABCDEF" * 2),
+])
+def test_secrets_are_found_in_either_case(spark, before, secret):
+    text = surrogates.with_surrogates(texts_frame(spark, [before + secret]), "key").first().text
+    assert text.startswith(before) and len(text) == len(before + secret) and secret not in text
+
+
 def test_surrogates_never_run_out(spark, monkeypatch):
     monkeypatch.setattr(surrogates, "SYLLABLES", ["ba", "do"])
     # The names and addresses are made up for the test.

@@ -20,7 +20,7 @@ from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: One shingle in so many is kept; the smallest always is, so that short texts have one.
-SCALE = 8
+SCALE = 2
 _DIGITS = 16
 
 

@@ -136,6 +136,12 @@ def test_fingerprints_and_edits(spark):
     assert fingerprints.merged(half) == half[0]
 
 
+def test_short_edited_texts_stay_alike():
+    texts = [[f"{i}-{w}" for w in WORDS[:n]] for i in range(50) for n in (16, 30, 60)]
+    old, new = (fingerprints.fingerprint_hashes(pa.array(map(" ".join, x))) for x in (texts, [t[: len(t) * 3 // 4] + ["new"] for t in texts]))
+    assert sum(fingerprints.containment(a, b) == 0 for a, b in zip(old, new)) <= 1
+
+
 @pytest.mark.parametrize("texts, held_out", [
     (["a b a", "b C", None, "z z z", "a b a"], [3]),
     (["a b a", "a b a", "c", "c", "c"], []),

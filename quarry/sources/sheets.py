@@ -44,10 +44,10 @@ def read_order_csv(spark: SparkSession, path: str, header: bool, columns: list[s
 
 
 def write_order_csv(df: DataFrame, path: str, header: bool) -> None:
-    """Write a sheet as one UTF-8 CSV file, quoting where needed, NULL as an
-    empty field."""
+    """Write a sheet as UTF-8 CSV files, one for each partition, quoting where
+    needed, NULL as an empty field."""
     (
-        df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
+        df.write.mode("overwrite").options(**CSV_OPTIONS)
         .option("header", str(header).lower())
         .csv(path)
     )

@@ -1,26 +1,26 @@
 """The keyed JSON envelope of the creator topic: ``{"type": ..., "data": {...}}``.
 
 Encoding keeps NULL fields and writes timestamps as ISO-8601 text with
-microseconds and no zone, in UTC; decoding reads fields by name, so a missing,
-NULL or ill-typed field gives NULL and a value that is not a JSON object gives
-a NULL type.
+microseconds and no zone, in UTC. Decoding is strict: a value must be one JSON
+object and nothing else, and a field must have the JSON type of its column.
+Whatever is missing, NULL or of another type reads as NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 USER_MESSAGE = "user_data"
 VIDEO_MESSAGE = "video_data"
 
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-# Reading accepts a missing fraction or fewer fraction digits.
-TIMESTAMP_READ = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+#: ISO-8601 date and time; seconds, fraction and zone may be missing.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 ENCODE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_TEXT, "timeZone": "UTC"}
-DECODE_OPTIONS = {"timestampFormat": TIMESTAMP_READ, "timeZone": "UTC", "mode": "PERMISSIVE"}
+#: Follows the message inside an array, so that text after the message shows.
+END_MARK = "end of message"
 
 VIDEO_FIELDS = (
     "id string, user_id string, caption string, create_time timestamp, like_count bigint, "
@@ -30,8 +30,6 @@ USER_FIELDS = (
     "id string, username string, display_name string, bio string, follower_count bigint, "
     "following_count bigint, created_at timestamp, updated_at timestamp"
 )
-VIDEO_ENVELOPE = f"type string, data struct<{VIDEO_FIELDS}>"
-USER_ENVELOPE = f"type string, data struct<{USER_FIELDS}>"
 
 
 def encode_value(kind: str, data: Column) -> Column:
@@ -39,7 +37,32 @@ def encode_value(kind: str, data: Column) -> Column:
     return F.to_json(F.struct(F.lit(kind).alias("type"), data.alias("data")), ENCODE_OPTIONS)
 
 
-def decode_value(value: Column, envelope: str | StructType = VIDEO_ENVELOPE) -> Column:
-    """Typed envelope struct parsed from UTF-8 JSON bytes or text."""
-    text = value.cast("string")
-    return F.from_json(text, envelope, DECODE_OPTIONS)
+def iso_time(text: Column) -> Column:
+    """The instant of an ISO-8601 text, read as UTC unless it names a zone."""
+    whole = (
+        F.when(text.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), text)
+        .when(text.rlike(r"[T ]\d{2}:\d{2}$"), F.concat(text, F.lit(":00Z")))
+        .otherwise(F.concat(text, F.lit("Z")))
+    )
+    return F.when(text.rlike(ISO_TIME), whole.try_cast("timestamp"))
+
+
+def parsed_message(value: Column) -> Column:
+    """UTF-8 JSON bytes or text as a variant; NULL when it is not exactly one JSON value."""
+    inside = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_MARK}"]')))
+    return F.when(F.try_variant_get(inside, "$[1]", "string") == END_MARK, F.try_variant_get(inside, "$[0]", "variant"))
+
+
+def message_field(message: Column, path: str, kind: str = "string") -> Column:
+    """One field of a parsed message, NULL unless it has the JSON type of ``kind``."""
+    found = F.schema_of_variant(F.try_variant_get(message, path, "variant"))
+    if kind == "bigint":
+        return F.when(found == "BIGINT", F.try_variant_get(message, path, "bigint"))
+    text = F.when(found == "STRING", F.try_variant_get(message, path, "string"))
+    return iso_time(text) if kind == "timestamp" else text
+
+
+def message_data(message: Column, fields: str = VIDEO_FIELDS) -> list[Column]:
+    """The ``data`` fields of a parsed message as columns, by name."""
+    named = [f.split() for f in fields.split(",")]
+    return [message_field(message, f"$.data.{name}", kind).alias(name) for name, kind in named]

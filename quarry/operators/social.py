@@ -255,24 +255,30 @@ def encode_messages(users: DataFrame, videos: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message as partition, offset, msg_type and the nine video fields."""
-    m = messages.select("partition", "offset", M.decode_value(F.col("value")).alias("m"))
-    return m.select("partition", "offset", F.col("m.type").alias("msg_type"),
-                    *[F.col(f"m.data.{c}").alias(c) for c in VIDEO_COLUMNS])
+    m = messages.select("partition", "offset", M.parsed_message(F.col("value")).alias("m"))
+    return m.select("partition", "offset", M.message_field(F.col("m"), "$.type").alias("msg_type"), *M.message_data(F.col("m")))
+
+
+def _routed(messages: DataFrame, kind: str, fields: str, keep: list[str] | None) -> DataFrame:
+    keep = keep or []
+    m = messages.select(*keep, M.parsed_message(F.col("value")).alias("m"))
+    return m.where(M.message_field(F.col("m"), "$.type") == kind).select(*keep, *M.message_data(F.col("m"), fields))
 
 
 def route_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Video messages only, payload expanded; ``keep`` carries message columns."""
-    keep = keep or []
-    m = messages.select(*keep, M.decode_value(F.col("value")).alias("m"))
-    return m.where(F.col("m.type") == M.VIDEO_MESSAGE).select(
-        *keep, *[F.col(f"m.data.{c}").alias(c) for c in VIDEO_COLUMNS]
-    )
+    return _routed(messages, M.VIDEO_MESSAGE, M.VIDEO_FIELDS, keep)
+
+
+def route_user_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Profile messages only, payload expanded; ``keep`` carries message columns."""
+    return _routed(messages, M.USER_MESSAGE, M.USER_FIELDS, keep)
 
 
 def creator_engagement_windows(routed: DataFrame, window: str = "1 hour") -> DataFrame:
     """Per creator and tumbling window of collected_at: each video's latest
     row, then counts, counter sums and the guarded engagement ratio."""
-    rows = routed.where(F.col("user_id").isNotNull() & F.col("collected_at").isNotNull())
+    rows = routed.dropna(subset=["id", "user_id", "collected_at"])
     order = ["collected_at"] + [c for c in ("partition", "offset") if c in routed.columns]
     latest = rows.groupBy("user_id", F.window("collected_at", window).alias("w"), "id").agg(
         F.max(F.struct(*order, "like_count", "comment_count", "share_count", "view_count")).alias("r")

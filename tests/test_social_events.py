@@ -98,10 +98,7 @@ def test_encoded_messages_decode_to_the_rows(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     users, videos = read_table(spark, d, "account_snapshot"), read_table(spark, d, "video_snapshot")
     msgs = SO.encode_messages(users, videos)
-    back_u = msgs.where(F.col("type") == M.USER_MESSAGE).select(
-        M.decode_value(F.col("value"), M.USER_ENVELOPE).alias("m")).select("m.data.*")
-    back_v = msgs.where(F.col("type") == M.VIDEO_MESSAGE).select(
-        M.decode_value(F.col("value"), M.VIDEO_ENVELOPE).alias("m")).select("m.data.*")
+    back_u, back_v = SO.route_user_messages(msgs), SO.route_messages(msgs)
     assert rows_of(back_u) == rows_of(users.select(*SO.USER_COLUMNS))
     assert rows_of(back_v) == rows_of(videos.select(*SO.VIDEO_COLUMNS))
     keys = rows_of(msgs.select("key", "type"))

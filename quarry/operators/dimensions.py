@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from quarry.operators.ordering import with_offsets
 
 
-
 def distinct_subjects(feeding: DataFrame) -> DataFrame:
     """Every cleaned subject item of every feeding line, course or not."""
     return feeding.select(F.explode("subject_list").alias("subject_name")).distinct()
@@ -89,6 +88,25 @@ class Dimensions:
         return self.packages.groupBy("package_name").agg(F.min("package_id").alias("package_id"))
 
 
+def _rows_added(stored: DataFrame, known: DataFrame, id_column: str, key: list[str]) -> DataFrame:
+    fresh = known.join(stored.select(id_column), id_column, "left_anti").join(stored.select(*key), key, "left_anti")
+    return stored.unionByName(fresh.select(*stored.columns))
+
+
+def stored_first(
+    stored: tuple[DataFrame, DataFrame, DataFrame], known: tuple[DataFrame, DataFrame, DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored subjects, courses and packages, plus the known rows whose id and
+    name they lack. A stored id never changes its name: where a known row
+    claims that id for another name, the name gets a new id when it is needed."""
+    subjects = _rows_added(stored[0], known[0], "subject_id", ["subject_name"])
+    # A known course follows its subject's name, which may be stored under another id.
+    ids = subjects.groupBy("subject_name").agg(F.min("subject_id").alias("subject_id"))
+    moved = known[1].join(known[0], "subject_id").drop("subject_id").join(ids, "subject_name")
+    courses = _rows_added(stored[1], moved, "course_id", ["course_name", "subject_id"])
+    return subjects, courses, _rows_added(stored[2], known[2], "package_id", ["package_name"])
+
+
 def upsert_dimensions(
     feeding: DataFrame,
     known_subjects: DataFrame,

@@ -47,16 +47,20 @@ def fact_rows(named: DataFrame, dims: Dimensions, user_id: int = DEFAULT_USER_ID
     )
 
 
-def assign_order_ids(facts: DataFrame) -> DataFrame:
-    """order_id = 1..N in ascending (order_date, course_id nulls first,
-    package_id nulls first, amount); identical facts take consecutive ids.
+def counted_facts(facts: DataFrame) -> DataFrame:
+    """Each distinct fact with its number of copies ``_n``."""
+    return facts.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def numbered_facts(counted: DataFrame) -> DataFrame:
+    """Every copy of the counted facts, with order_id = 1..N in ascending
+    (order_date, course_id nulls first, package_id nulls first, amount);
+    identical facts take consecutive ids.
 
-    Identical facts are counted first (a map-side combined aggregate), the
-    distinct keys get running offsets without a single-partition window, and
-    each key expands back to its rows in bounded chunks. The ids depend only on
-    the rows, not on file splits or partition counts.
+    The distinct facts get running offsets without a single-partition window,
+    and each expands back to its copies in bounded chunks. The ids depend only
+    on the rows, not on file splits or partition counts.
     """
-    keys = facts.groupBy(*FACT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     order = [
         F.col("order_date").asc(),
         F.col("course_id").asc_nulls_first(),
@@ -65,5 +69,10 @@ def assign_order_ids(facts: DataFrame) -> DataFrame:
         F.col("user_id").asc_nulls_first(),
         F.col("payment_status").asc_nulls_first(),
     ]
-    keyed = with_offsets(keys, order, weight="_n", out="_off")
+    keyed = with_offsets(counted, order, weight="_n", out="_off")
     return expand_counted_rows(keyed, "_n", "_off", "order_id").select("order_id", *FACT_COLUMNS)
+
+
+def assign_order_ids(facts: DataFrame) -> DataFrame:
+    """The facts with their order_id (see ``numbered_facts``)."""
+    return numbered_facts(counted_facts(facts))

@@ -37,15 +37,11 @@ NAME_REASONS = [REASON_COURSE, REASON_PACKAGE, REASON_SUBJECT]
 
 def conform_columns(df: DataFrame, names: list[str] = SHEET_COLUMNS) -> DataFrame:
     """Name the first ``len(names)`` columns by position as strings, drop the
-    rest, and add NULL columns when the input is narrower."""
-    have = df.columns
-    cols = []
-    for i, n in enumerate(names):
-        if i < len(have):
-            cols.append(F.col(f"`{have[i]}`").cast("string").alias(n))
-        else:
-            cols.append(F.lit(None).cast("string").alias(n))
-    return df.select(*cols)
+    rest, and add NULL columns when the input is narrower. The input may have
+    any column names, repeated ones too."""
+    placed = df.toDF(*(f"_{i}" for i in range(len(df.columns))))
+    return placed.select(*(
+        (F.col(f"_{i}") if i < len(df.columns) else F.lit(None)).cast("string").alias(n) for i, n in enumerate(names)))
 
 
 def map_na(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

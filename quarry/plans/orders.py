@@ -278,34 +278,20 @@ class OrderLoad:
         return f"{self.out_dir}/{table}"
 
 
-def _max_existing_id(spark: SparkSession, path: str, column: str) -> int:
-    if not table_exists(spark, path):
-        return 0
-    return int(spark.read.parquet(path).agg(F.max(column)).first()[0] or 0)
-
-
-def run_order_etl(
-    spark: SparkSession,
-    raw: DataFrame,
-    known_subjects: DataFrame,
-    known_courses: DataFrame,
-    known_packages: DataFrame,
-    out_dir: str,
-    as_of=ORDER_AS_OF,
-    mode: str = "append",
-) -> OrderLoad:
-    """Load a sheet into ``out_dir``: subjects, courses, packages,
-    package_courses, orders (partitioned by month), quarantine, summary.
-
-    The cleaned lines are staged once, so dimension harvesting, fact building
-    and quarantine read column-pruned Parquet instead of re-cleaning the sheet.
-    ``mode`` is ``append`` (facts add to the table, ids continue) or
-    ``overwrite``. Known dimension rows always keep their ids.
-    """
-    load = OrderLoad(out_dir)
+def last_order_id(spark: SparkSession, load: OrderLoad) -> int:
+    """The highest order id ever given out. Orders can be removed again, so a
+    sync also keeps this number in a table of its own."""
+    found = [0]
+    for table, column in (("orders", "order_id"), ("last_order_id", "order_id")):
+        if table_exists(spark, load.path(table)):
+            found.append(spark.read.parquet(load.path(table)).agg(F.max(column)).first()[0] or 0)
+    return max(found)
+
+
+def stage_lines(spark: SparkSession, raw: DataFrame, load: OrderLoad, as_of) -> tuple[DataFrame, dict]:
+    """Clean the sheet once into the load's staging table; return the staged
+    lines and their counts, which are observed while they are written."""
     staging = load.path("_staging/lines")
-    # Line counts for the summary are observed while the staging write runs,
-    # so they cost no extra pass over the sheet.
     sheet_seen, lines_seen = Observation("sheet"), Observation("lines")
     observed = cleaned_sheet(raw.observe(sheet_seen, F.count(F.lit(1)).alias("sheet_lines")), as_of).observe(
         lines_seen,
@@ -314,11 +300,23 @@ def run_order_etl(
         F.sum(F.when(F.size("reasons") > 0, 1).otherwise(0)).alias("rejected"),
     )
     write_table(observed, staging, mode="overwrite")
-    counts = {**sheet_seen.get, **lines_seen.get}
-    lines = spark.read.parquet(staging)
-    feeding = S.feeding_lines(lines)
+    return spark.read.parquet(staging), {**sheet_seen.get, **lines_seen.get}
+
+
+def stored_dimensions(spark: SparkSession, load: OrderLoad) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+    """The dimension tables that an earlier load left in this folder."""
+    if not table_exists(spark, load.path("subjects")):
+        return None
+    return tuple(spark.read.parquet(load.path(t)) for t in ("subjects", "courses", "packages"))
 
-    dims = D.upsert_dimensions(feeding, known_subjects, known_courses, known_packages)
+
+def store_dimensions(spark: SparkSession, feeding: DataFrame, known: tuple, load: OrderLoad,
+                     mode: str) -> tuple[D.Dimensions, dict[str, int]]:
+    """Write the subjects, courses and packages after this load; return them and
+    how many of each are new. In append mode the tables already stored come
+    first, so that the ids on stored orders keep their names."""
+    stored = stored_dimensions(spark, load) if mode == "append" else None
+    dims = D.upsert_dimensions(feeding, *(D.stored_first(stored, known) if stored else known))
     added = {
         r["dim"]: r["n"]
         for r in D.dimension_rows(D.Dimensions(dims.new_subjects, dims.new_courses, dims.new_packages, *[None] * 3))
@@ -330,10 +328,32 @@ def run_order_etl(
         write_table(df, load.path(f"_next/{table}"))
     for table in ("subjects", "courses", "packages"):
         write_table(spark.read.parquet(load.path(f"_next/{table}")), load.path(table))
-    stored = D.Dimensions(
-        *(spark.read.parquet(load.path(t)) for t in ("subjects", "courses", "packages")),
-        dims.new_subjects, dims.new_courses, dims.new_packages,
-    )
+    return D.Dimensions(*stored_dimensions(spark, load), dims.new_subjects, dims.new_courses, dims.new_packages), added
+
+
+def run_order_etl(
+    spark: SparkSession,
+    raw: DataFrame,
+    known_subjects: DataFrame,
+    known_courses: DataFrame,
+    known_packages: DataFrame,
+    out_dir: str,
+    as_of=ORDER_AS_OF,
+    mode: str = "append",
+) -> OrderLoad:
+    """Load a sheet into ``out_dir``: subjects, courses, packages,
+    package_courses, orders (partitioned by month), quarantine, summary.
+
+    The cleaned lines are staged once, so dimension harvesting, fact building
+    and quarantine read column-pruned Parquet instead of re-cleaning the sheet.
+    ``mode`` is ``append`` (facts add to the table, ids continue) or
+    ``overwrite``. Known dimension rows keep their ids, unless the folder holds
+    orders that use an id for another name: stored orders are never renamed.
+    """
+    load = OrderLoad(out_dir)
+    lines, counts = stage_lines(spark, raw, load, as_of)
+    feeding = S.feeding_lines(lines)
+    stored, added = store_dimensions(spark, feeding, (known_subjects, known_courses, known_packages), load, mode)
     bridge = D.package_course_bridge(feeding, stored)
     if mode == "append" and table_exists(spark, load.path("package_courses")):
         bridge = bridge.unionByName(spark.read.parquet(load.path("package_courses"))).distinct()
@@ -341,7 +361,7 @@ def run_order_etl(
     write_table(spark.read.parquet(load.path("_next/package_courses")), load.path("package_courses"))
 
     facts = FX.assign_order_ids(FX.fact_rows(FX.named_facts(S.accepted_lines(lines)), stored))
-    first_id = _max_existing_id(spark, load.path("orders"), "order_id") if mode == "append" else 0
+    first_id = last_order_id(spark, load) if mode == "append" else 0
     facts = facts.withColumn("order_id", F.col("order_id") + F.lit(first_id)).withColumn(
         "month", month_label(F.col("order_date"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from quarry.functions.cleaning import clean_amount, clean_amount_whole, epoch_seconds_text
 from quarry.operators.dimensions import Dimensions
 from quarry.operators.events import approx_unique_event_counts, unique_event_counts
+from quarry.operators.sheet import conform_columns
 from quarry.plans.orders import known_dimensions, raw_sheet, run_order_etl
 from quarry.sources.tables import read_table, table_exists
 from quarry.streaming.engagement import rows_not_stored
@@ -52,6 +53,11 @@ def test_retried_batch_adds_only_missing_rows(spark):
     assert [tuple(r) for r in rows_not_stored(rows, stored, 5).collect()] == [(0, 2, 5)]
 
 
+def test_columns_are_named_by_place_whatever_they_are_called(spark):
+    odd = spark.createDataFrame([("a", "b", "c", "d")], "`x``y` string, `X``Y` string, `p.q` string, `` string")
+    assert tuple(conform_columns(odd).first()) == ("a", "b", "c", "d", None, None, None)
+
+
 def test_missing_table_is_told_from_a_broken_one(spark, tmp_path):
     assert not table_exists(spark, str(tmp_path / "none"))
     spark.range(1).write.parquet(str(tmp_path / "some"))

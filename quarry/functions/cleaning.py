@@ -176,10 +176,14 @@ def resolve_handle(url: Column, username: Column) -> Column:
     return F.coalesce(F.nullif(F.regexp_extract(url, r"@([^@?/]*)", 1), F.lit("")), username)
 
 
-def epoch_seconds_text(c: Column) -> Column:
-    """Timestamp from epoch-seconds text, fraction dropped; 1970-01-01 when
+def epoch_seconds(c: Column) -> Column:
+    """Whole seconds of an epoch-seconds text, fraction dropped; NULL when
     missing, unparsable or beyond year 9999."""
     t = F.trim(c)
     secs = F.when(t.rlike(PLAIN_NUMBER), without_fraction(t).try_cast("decimal(38,6)")).try_cast("bigint")
-    secs = F.when(F.abs(secs) <= F.lit(253402300799), secs)
-    return F.timestamp_seconds(F.coalesce(secs, F.lit(0).cast("bigint")))
+    return F.when(F.abs(secs) <= F.lit(253402300799), secs)
+
+
+def epoch_seconds_text(c: Column) -> Column:
+    """Timestamp from epoch-seconds text; 1970-01-01 when there is none."""
+    return F.timestamp_seconds(F.coalesce(epoch_seconds(c), F.lit(0).cast("bigint")))

@@ -15,6 +15,8 @@ USER_MESSAGE = "user_data"
 VIDEO_MESSAGE = "video_data"
 
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Landed responses may have a shorter fraction or none.
+TIMESTAMP_READ = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 #: ISO-8601 date and time; seconds, fraction and zone may be missing.
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
 

@@ -33,6 +33,7 @@ VIDEO_LIST_SCHEMA = (
 )
 USER_COLUMNS = ["id", "username", "display_name", "bio", "follower_count", "following_count",
                 "created_at", "updated_at"]
+PROFILE_VALUES = ["username", "display_name", "bio", "follower_count", "following_count"]
 VIDEO_COLUMNS = ["id", "user_id", "caption", "create_time", "like_count", "comment_count",
                  "view_count", "share_count", "collected_at"]
 
@@ -146,11 +147,8 @@ def latest_fetches(due: DataFrame, profiles: DataFrame, as_of, after=None) -> Da
 
 def fetch_lists(fetches: DataFrame, video_lists: DataFrame) -> DataFrame:
     """The video list of each fetch (copies of a response collapsed)."""
-    lists = video_lists.dropDuplicates(["username", "collected_at"])
-    return lists.join(
-        fetches.select(F.col("handle").alias("username"), "collected_at", "user_id"),
-        ["username", "collected_at"],
-    )
+    wanted = fetches.select(F.col("handle").alias("username"), "collected_at", "user_id")
+    return video_lists.join(wanted, ["username", "collected_at"]).dropDuplicates(["username", "collected_at"])
 
 
 def first_sightings(sightings: DataFrame) -> DataFrame:
@@ -173,7 +171,7 @@ def add_new_videos(snapshot: DataFrame, new_rows: DataFrame) -> DataFrame:
 def upsert_users(profiles_as_users: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Merge the latest profile per id into the users table: created_at kept,
     updated_at moved to the fetch time only when a value changed."""
-    vals = ["username", "display_name", "bio", "follower_count", "following_count"]
+    vals = PROFILE_VALUES
     latest = profiles_as_users.groupBy("id").agg(
         F.max(F.struct("updated_at", *vals)).alias("p")
     ).select("id", *[F.col(f"p.{c}").alias(f"p_{c}") for c in vals], F.col("p.updated_at").alias("p_at"))
@@ -275,23 +273,33 @@ def route_user_messages(messages: DataFrame, keep: list[str] | None = None) -> D
     return _routed(messages, M.USER_MESSAGE, M.USER_FIELDS, keep)
 
 
+def newest_rows(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """One row per ``key``: the one that is largest in ``order`` (NULL lowest)."""
+    rest = [c for c in rows.columns if c not in key + order]
+    newest = rows.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_r"))
+    return newest.select(*key, *(F.col(f"_r.{c}").alias(c) for c in order + rest)).select(*rows.columns)
+
+
+def engagement_totals(grouped) -> DataFrame:
+    """Videos, counter sums and the guarded engagement ratio of grouped video rows."""
+    totals = grouped.agg(
+        F.count(F.lit(1)).alias("videos"),
+        F.sum("like_count").alias("likes"), F.sum("comment_count").alias("comments"),
+        F.sum("share_count").alias("shares"), F.sum("view_count").alias("views"),
+    )
+    weighted = 2.0 * F.col("likes") + 3.0 * F.col("comments") + 5.0 * F.col("shares")
+    return totals.withColumn("engagement", F.when(F.col("views") > 0, weighted / F.col("views").cast("double")))
+
+
 def creator_engagement_windows(routed: DataFrame, window: str = "1 hour") -> DataFrame:
     """Per creator and tumbling window of collected_at: each video's latest
     row, then counts, counter sums and the guarded engagement ratio."""
-    rows = routed.dropna(subset=["id", "user_id", "collected_at"])
+    rows = routed.dropna(subset=["id", "user_id", "collected_at"]).withColumn(
+        "window_start", F.window("collected_at", window).start)
     order = ["collected_at"] + [c for c in ("partition", "offset") if c in routed.columns]
-    latest = rows.groupBy("user_id", F.window("collected_at", window).alias("w"), "id").agg(
-        F.max(F.struct(*order, "like_count", "comment_count", "share_count", "view_count")).alias("r")
-    )
-    per = latest.groupBy("user_id", F.col("w.start").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("videos"),
-        F.sum("r.like_count").alias("likes"), F.sum("r.comment_count").alias("comments"),
-        F.sum("r.share_count").alias("shares"), F.sum("r.view_count").alias("views"),
-    )
-    weighted = 2.0 * F.col("likes") + 3.0 * F.col("comments") + 5.0 * F.col("shares")
-    return per.withColumn(
-        "engagement", F.when(F.col("views") > 0, weighted / F.col("views").cast("double"))
-    )
+    counters = ["like_count", "comment_count", "share_count", "view_count"]
+    latest = newest_rows(rows.select("user_id", "window_start", "id", *order, *counters), ["user_id", "window_start", "id"], order)
+    return engagement_totals(latest.groupBy("user_id", "window_start"))
 
 
 # ---------------------------------------------------------------- integrity

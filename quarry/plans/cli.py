@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--out", required=True)
     load.add_argument("--as-of", required=True)
     load.add_argument("--mode", choices=["append", "overwrite"], default="append")
-    run = sub.add_parser("collect", help="one creator collection run")
+    run = sub.add_parser("collect", help="the next creator collection run")
     run.add_argument("--landed", required=True)
     run.add_argument("--store", required=True)
     run.add_argument("--as-of", required=True)
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> None:
         orders.run_order_etl(spark, raw, *_known(spark, args.known), out_dir=args.out, as_of=args.as_of,
                              mode=args.mode)
     else:
-        social.run_collection(spark, social.CollectionInputs.landed(spark, args.landed), args.store, args.as_of)
+        social.collect(spark, args.landed, args.store, args.as_of)
 
 
 if __name__ == "__main__":

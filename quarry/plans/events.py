@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import events as E
+from quarry.operators.journeys import purchase_journeys as journeys_of
 from quarry.sources.tables import read_table
 
 
@@ -32,3 +33,8 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly per-type rollup of the de-duplicated events, as one batch job."""
     return E.hourly_rollup(E.earliest_copies(_events(spark, data_dir)))
+
+
+def purchase_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views and clicks that led to each purchase."""
+    return journeys_of(dedup_events(spark, data_dir))

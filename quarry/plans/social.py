@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.timeparts import month_label, utc_date
+from quarry.operators import growth
 from quarry.operators import social as SO
 from quarry.session import new_run_dir
 from quarry.sources.tables import overwrite_partitions, read_table, table_exists, write_table
@@ -131,6 +132,11 @@ def hourly_video_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_metrics_table(spark, _t(spark, data_dir, "video_payloads"), path)
 
 
+def creator_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followers, views, likes, comments and shares gained per account and day."""
+    return growth.creator_daily_growth(_t(spark, data_dir, "profile_payloads"), _t(spark, data_dir, "video_payloads"))
+
+
 def engagement_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return SO.scored_videos(_t(spark, data_dir, "video_snapshot")).select("id", "engagement_score")
 
@@ -200,9 +206,13 @@ class CollectionInputs:
             "video_snapshot")))
 
 
-def _stamp(as_of) -> str:
+def _instant(as_of) -> dt.datetime:
     t = dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    return t.strftime("%Y%m%dT%H%M%S")
+    return t if t.tzinfo else t.replace(tzinfo=dt.timezone.utc)
+
+
+def _stamp(as_of) -> str:
+    return _instant(as_of).strftime("%Y%m%dT%H%M%S")
 
 
 def run_collection(spark: SparkSession, inputs: CollectionInputs, store: str, as_of=COLLECTION_AS_OF,
@@ -215,6 +225,8 @@ def run_collection(spark: SparkSession, inputs: CollectionInputs, store: str, as
     videos, users, messages, then refresh state, then the summary, which marks
     the run complete. A rerun at the same ``as_of`` finds the summary and
     changes nothing; a run that stopped half-way replaces its own partition.
+    ``store/runs`` keeps one row of counts per run; see ``collect`` for a run that
+    goes on from the last one.
     """
     stamp = _stamp(as_of)
     out = f"{store}/{stamp}"
@@ -251,22 +263,65 @@ def run_collection(spark: SparkSession, inputs: CollectionInputs, store: str, as
     refreshed = due.join(counted.select("handle"), "handle", "left_semi").select("username")
     write_table(SO.advance_refresh_state(inputs.state, refreshed, as_of), f"{out}/state")
 
-    stored_new = new_videos.count()
-    n_due = due.count()
-    n_refreshed = refreshed.count()
-    n_inserted = profiles.select("id").distinct().join(inputs.users.select("id"), "id", "left_anti").count()
-    summary = [
-        ("accounts_due", n_due),
-        ("fetches_failed", n_due - n_refreshed),
-        ("users_refreshed", n_refreshed),
-        ("users_inserted", n_inserted),
-        ("videos_new", stored_new),
-        ("messages_published", n_refreshed + stored_new),
-    ]
-    write_table(spark.createDataFrame(summary, "metric string, value bigint"), f"{out}/summary")
+    ids = profiles.select("id").distinct().join(inputs.users.select("id", F.lit(True).alias("known")), "id", "left")
+    before = inputs.users.select("id", F.struct(*SO.PROFILE_VALUES).alias("old"))
+    after = refreshed_users.select("id", F.struct(*SO.PROFILE_VALUES).alias("new"))
+    counts = {
+        "accounts_due": due.count(),
+        "users_refreshed": refreshed.count(),
+        "users_inserted": ids.where("known IS NULL").count(),
+        "users_changed": before.join(after, "id").where(~F.col("old").eqNullSafe(F.col("new"))).count(),
+        "videos_new": new_videos.count(),
+    }
+    run = [(_instant(as_of), *counts.values(), stamp)]
+    overwrite_partitions(spark.createDataFrame(run, RUN_SCHEMA), f"{store}/runs", ["run"])
+    summary = {
+        "accounts_due": counts["accounts_due"],
+        "fetches_failed": counts["accounts_due"] - counts["users_refreshed"],
+        **{name: counts[name] for name in ("users_refreshed", "users_inserted", "videos_new")},
+        "messages_published": counts["users_refreshed"] + counts["videos_new"],
+    }
+    write_table(spark.createDataFrame(list(summary.items()), "metric string, value bigint"), f"{out}/summary")
     return out
 
 
+RUN_SCHEMA = (
+    "as_of timestamp, accounts_due bigint, users_refreshed bigint, users_inserted bigint, users_changed bigint, "
+    "videos_new bigint, run string"
+)
+
+
+def collection_runs(spark: SparkSession, store: str) -> DataFrame:
+    """One row of counts for every run in ``store`` (empty before the first)."""
+    if not table_exists(spark, f"{store}/runs"):
+        return spark.createDataFrame([], RUN_SCHEMA)
+    return spark.read.schema(RUN_SCHEMA).parquet(f"{store}/runs")
+
+
+def collect(spark: SparkSession, data_dir: str, store: str, as_of=COLLECTION_AS_OF) -> str:
+    """The next collection run: it starts from the users and refresh state that
+    the latest run before ``as_of`` left in ``store``, the first run from the
+    landed tables. Returns the run's folder."""
+    inputs = CollectionInputs.landed(spark, data_dir)
+    earlier = collection_runs(spark, store).where(F.col("as_of") < SO.ts_literal(as_of))
+    last = earlier.agg(F.max_by("run", "as_of")).first()[0]
+    if last:
+        inputs.users = spark.read.parquet(f"{store}/{last}/users")
+        inputs.state = spark.read.parquet(f"{store}/{last}/state")
+    return run_collection(spark, inputs, store, as_of)
+
+
+CONSECUTIVE_RUNS = ("2026-02-15T00:00:00", "2026-02-15T00:30:00", "2026-02-15T01:00:00")
+
+
+def consecutive_collection_runs(spark: SparkSession, data_dir: str, runs=CONSECUTIVE_RUNS) -> DataFrame:
+    """The counts of several runs, each going on from the one before."""
+    store = new_run_dir(spark, "consecutive_collection_runs")
+    for as_of in runs:
+        collect(spark, data_dir, store, as_of)
+    return collection_runs(spark, store).drop("run")
+
+
 VIDEO_TABLE_SCHEMA = (
     "id string, user_id string, caption string, create_time timestamp, like_count bigint, "
     "comment_count bigint, view_count bigint, share_count bigint, collected_at timestamp"
@@ -310,15 +365,13 @@ def advance_refresh_state(spark: SparkSession, data_dir: str, as_of=COLLECTION_A
 # ---------------------------------------------------------------- hourly replay
 
 
-def replay_hourly_runs(inputs: CollectionInputs, first_run, last_run, cap: int = SO.VIDEOS_PER_RESPONSE) -> DataFrame:
-    """The videos table after hourly runs from ``first_run`` to ``last_run``,
-    computed as one set-based job.
+def hourly_fetches(inputs: CollectionInputs, first_run, last_run) -> DataFrame:
+    """The fetches that hourly runs from ``first_run`` to ``last_run`` count.
 
     With an hourly cadence and a one-hour refresh interval every account is due
     at every run (a run marks refreshed accounts with its as_of, which is
-    exactly one interval before the next run). So the runs reduce to: per
-    handle and hour ``(as_of - 1h, as_of]``, its latest fetch counts when the
-    profile has an id; a video keeps its earliest counted sighting.
+    exactly one interval before the next run). So each run takes, per handle,
+    the latest fetch of ``(as_of - 1h, as_of]``, if its profile has an id.
     """
     handles = SO.resolve_handles(inputs.roster).select(F.col("handle").alias("username")).distinct()
     p = inputs.profiles.join(handles, "username", "left_semi")
@@ -329,18 +382,33 @@ def replay_hourly_runs(inputs: CollectionInputs, first_run, last_run, cap: int =
         (F.col("run_at") >= SO.ts_literal(first_run)) & (F.col("run_at") <= SO.ts_literal(last_run))
     )
     latest = p.groupBy("username", "run_at").agg(F.max(F.struct("collected_at", "userInfo")).alias("f"))
-    counted = latest.select(
-        F.col("username").alias("handle"), F.col("f.collected_at").alias("collected_at"),
+    return latest.select(
+        F.col("username").alias("handle"), "run_at", F.col("f.collected_at").alias("collected_at"),
         F.col("f.userInfo.user.id").alias("user_id"),
     ).where(F.col("user_id").isNotNull())
-    lists = SO.fetch_lists(counted, inputs.video_lists)
+
+
+def replay_hourly_runs(inputs: CollectionInputs, first_run, last_run, cap: int = SO.VIDEOS_PER_RESPONSE) -> DataFrame:
+    """The videos table after hourly runs from ``first_run`` to ``last_run``,
+    computed as one set-based job: a video keeps its earliest counted sighting."""
+    lists = SO.fetch_lists(hourly_fetches(inputs, first_run, last_run), inputs.video_lists)
     entries = SO.video_entries(lists, cap).select(
         "username", "collected_at", "position", "user_id", *SO.flatten_video_entry()
     )
     return SO.add_new_videos(inputs.videos, SO.first_sightings(entries))
 
 
+def replayed_state(inputs: CollectionInputs, first_run, last_run) -> DataFrame:
+    """The refresh state after those runs: each account's last counted run."""
+    last = hourly_fetches(inputs, first_run, last_run).groupBy("handle").agg(F.max("run_at").alias("last_update"))
+    return SO.resolve_handles(inputs.roster).join(last, "handle").select("username", "last_update")
+
+
 def hourly_collection_replay(spark: SparkSession, data_dir: str, first_run=REPLAY_FIRST_RUN,
                              last_run=REPLAY_LAST_RUN) -> DataFrame:
-    videos = replay_hourly_runs(CollectionInputs.landed(spark, data_dir), first_run, last_run)
-    return _next_snapshot(spark, videos, "hourly_collection_replay")
+    """Store the videos table and the refresh state after the replayed runs, so
+    that collection can go on from them; return the videos."""
+    inputs, out = CollectionInputs.landed(spark, data_dir), new_run_dir(spark, "hourly_collection_replay")
+    write_table(replay_hourly_runs(inputs, first_run, last_run), f"{out}/videos")
+    write_table(replayed_state(inputs, first_run, last_run), f"{out}/state")
+    return spark.read.parquet(f"{out}/videos")

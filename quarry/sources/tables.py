@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +59,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str],
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def replace_partitions(fresh: DataFrame, path: str, column: str, staged: str,
+                       merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    """Replace the partitions of ``column`` that ``fresh`` touches by
+    ``merge(stored rows, fresh rows)``.
+
+    The merge reads what it replaces, so its result goes to ``staged`` first. A
+    retry under the same ``staged`` finds it there and only copies it into place.
+    """
+    spark = fresh.sparkSession
+    if not table_exists(spark, staged):
+        if table_exists(spark, path):
+            values = [r[0] for r in fresh.select(column).distinct().collect()]
+            fresh = merge(spark.read.parquet(path).where(F.col(column).isin(values)), fresh)
+        write_table(fresh, staged)
+    overwrite_partitions(spark.read.parquet(staged), path, [column])

@@ -2,14 +2,16 @@
 
 The texts are dealt over shards, which are scanned in turn, again and again. Words
 are counted from the start. A longer phrase is counted from the first scan after both
-its shorter parts (without its last word and without its first) have been seen often
-enough, so several lengths are counted in one scan. A phrase is done when every
-shard has been scanned once since then, and the scans end when all are done.
-
-Which phrases have been seen often enough is kept in a filter of fixed size. It only
-grows, and each shard remembers by which filter it was last scanned, so a phrase is
-counted in every shard exactly once. False hits only let some phrases be counted that
-need not be; no count depends on the filter's size.
+its shorter parts (without its last word and without its first) were frequent, so
+several lengths are counted in one scan. A phrase is done when every shard has been
+scanned once since then, and the scans end when all are done.
+
+A phrase counts as frequent once a single shard holds its share of the threshold.
+Whatever reaches the threshold in all shards together reaches its share in one of them.
+So no counts are carried from scan to scan, only a filter of fixed size with the
+phrases found frequent. It only grows, and each shard remembers by which filter it was
+last scanned, so a phrase is counted in every shard once. A last scan counts the
+phrases in the filter exactly. False hits let it count more than it need, no less.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.key_filter import FILTER_BITS, key_filter, maybe_in
 from quarry.llm.words import mixed, slices, span_hashes, text_bytes
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
@@ -32,9 +35,6 @@ LONGEST = 4
 COVERED_PERCENT = 80
 BEST_PER_LANGUAGE = 2_000
 SHARDS = 4
-#: 8 MB. Larger filters let fewer rare phrases through: ten bits for each phrase that
-#: occurs ``MIN_COUNT`` times are enough.
-FILTER_BITS = 2**26
 SLICE_BYTES = 4_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -70,69 +70,87 @@ def _texts_at(joined: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Arra
     return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
 
 
-def _has(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    at = keys & np.uint64(len(bits) * 64 - 1)
-    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+class _Phrases:
+    """All phrases of a slice of texts, by the number of their words."""
 
+    def __init__(self, part: pa.RecordBatch):
+        self.joined, self.start, self.piece, self.text = spaced_words(part.column("text"))
+        _, at = text_bytes(part.column("lang"))
+        self.tongue = span_hashes(part.column("lang"), 1)(at[:-1], at[1:])[self.text]
+        self.hashes = span_hashes(pa.array([self.joined.tobytes().decode()], pa.large_string()))
 
-def _counted(words_too: bool, now, before) -> Callable:
-    """Counts, for one slice of texts at a time, of words (if ``words_too``) and of the
-    phrases that the filter ``now`` lets through and ``before`` did not."""
+    def of(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of language and phrase for each first word, and whether one piece of text holds it."""
+        at = np.arange(max(len(self.text) - n + 1, 0))
+        return mixed(self.hashes(self.start[at], self.start[at + n] - 1) + self.tongue[at], 2), self.piece[at] == self.piece[at + n - 1]
+
+
+def _scanned(words_too: bool, now, before) -> Callable:
+    """Counts, slice by slice, of words (if ``words_too``) and of the phrases whose two
+    parts are in the filter ``now`` and were not both in ``before``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", SLICE_BYTES):
+                phrases, found = _Phrases(part), []
+                keys, counted = phrases.of(1)
+                if words_too:
+                    found.append(keys)
+                seen, done = maybe_in(now.value, keys), maybe_in(before.value, keys)
+                for n in range(2, LONGEST + 1):
+                    wanted = seen[:-1] & seen[1:] & ~(done[:-1] & done[1:])
+                    if not seen.any():
+                        break
+                    keys, counted = phrases.of(n)
+                    found.append(keys[wanted & counted])
+                    seen, done = (maybe_in(f.value, keys) & counted for f in (now, before))
+                distinct, times = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64),) * 2
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(times.astype(np.int64))], names=["key", "f"])
+    return run
+
+
+def _exact(frequent) -> Callable:
+    """Counts, slice by slice, of the phrases in a filter, and of all words (as no phrase)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, done = now.value, before.value
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
-                joined, start, piece, of = spaced_words(part.column("text"))
-                _, lang_at = text_bytes(part.column("lang"))
-                tongue = span_hashes(part.column("lang"), 1)(lang_at[:-1], lang_at[1:])[of]
-                hashes = span_hashes(pa.array([joined.tobytes().decode()], pa.large_string()))
-                shorter = None
+                phrases, tongues = _Phrases(part), part.column("lang")
+                rows = lambda text, phrase, n, f: pa.RecordBatch.from_arrays(
+                    [tongues.take(pa.array(text)), phrase, pa.array(np.full(len(text), n, np.int32)), pa.array(f.astype(np.int64))],
+                    names=["lang", "phrase", "words", "f"])
+                used, sizes = np.unique(phrases.text, return_counts=True)
+                yield rows(used, pa.nulls(len(used), pa.string()), 0, sizes)
                 for n in range(1, LONGEST + 1):
-                    at = np.arange(max(len(of) - n + 1, 0))
-                    keys = mixed(hashes(start[at], start[at + n] - 1) + tongue[at], 2)
-                    counted = piece[at] == piece[at + n - 1]
-                    if n == 1:
-                        counted &= words_too
-                    else:
-                        counted &= _has(seen, shorter[:-1]) & _has(seen, shorter[1:]) if len(at) else False
-                        counted[counted] = ~(_has(done, shorter[:-1][counted]) & _has(done, shorter[1:][counted]))
-                    distinct, first, times = np.unique(keys[counted], return_index=True, return_counts=True)
-                    first = at[counted][first]
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("lang").take(pa.array(of[first])), _texts_at(joined, start[first], start[first + n] - 1),
-                         pa.array(np.full(len(first), n, np.int32)), pa.array(distinct.view(np.int64)), pa.array(times.astype(np.int64))],
-                        names=["lang", "phrase", "words", "key", "f"])
-                    shorter = keys
+                    keys, counted = phrases.of(n)
+                    at = np.flatnonzero(counted & maybe_in(frequent.value, keys))
+                    _, first, times = np.unique(keys[at], return_index=True, return_counts=True)
+                    at = at[first]
+                    yield rows(phrases.text[at], _texts_at(phrases.joined, phrases.start[at], phrases.start[at + n] - 1), n, times)
     return run
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHARDS, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """(lang, phrase, words, f): how often each phrase of up to four words occurs.
-    Exact for all words and for every phrase with ``min_count`` occurrences or more."""
+    """(lang, phrase, words, f): how often each phrase of up to four words occurs, for all
+    with ``min_count`` occurrences or more; and per language, with a null phrase, the
+    number of its words."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "collocations")
     docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"),
                 F.pmod(F.monotonically_increasing_id(), F.lit(shards)).alias("shard")).where("text <> ''").write.partitionBy("shard").parquet(f"{folder}/texts")
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
-    filters = [np.zeros(filter_bits // 64, np.uint64)]
+    share, filters = -(-min_count // shards), [np.zeros(filter_bits // 64, np.uint64)]
     for step in count():
-        before = filters[step - shards] if step >= shards else np.zeros(1, np.uint64)
+        before = filters[step - shards] if step >= shards else filters[0] * 0
         if step >= shards and np.array_equal(filters[step], before):
             break
         sent = [spark.sparkContext.broadcast(f) for f in (filters[step], before)]
-        found = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
-            _counted(step < shards, *sent), "lang string, phrase string, words int, key bigint, f bigint")
-        found.groupBy("lang", "phrase", "words", "key").agg(F.sum("f").alias("f")).write.parquet(f"{folder}/counts/step={step}")
-        so_far = spark.read.parquet(f"{folder}/counts").where(F.col("words") < LONGEST).groupBy("lang", "phrase", "key").agg(F.sum("f").alias("f"))
-        bit = F.col("key").bitwiseAND(filter_bits - 1)
-        # At most one row for each 64 bits of the filter.
-        rows = so_far.where(F.col("f") >= min_count).groupBy(F.shiftright(bit, 6).alias("at")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
-        filters.append(filters[step].copy())
-        filters[-1][rows.column("at").to_numpy()] |= rows.column("bits").to_numpy().view(np.uint64)
+        found = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scanned(step < shards, *sent), "key bigint, f bigint")
+        frequent = found.groupBy("key").agg(F.sum("f").alias("f")).where(F.col("f") >= share).select("key")
+        filters.append(filters[step] | key_filter(frequent, filter_bits))
         for b in sent:
             b.destroy()
-    return spark.read.parquet(f"{folder}/counts").groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f"))
+    counted = texts.select("lang", "text").mapInArrow(_exact(spark.sparkContext.broadcast(filters[-1])), "lang string, phrase string, words int, f bigint")
+    counted.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where((F.col("f") >= min_count) | (F.col("words") == 0)).write.parquet(f"{folder}/counts")
+    return spark.read.parquet(f"{folder}/counts")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, best: int = BEST_PER_LANGUAGE, **scan) -> DataFrame:
@@ -144,12 +162,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, best: int = BEST_P
     that mostly occurs within a longer one is left out. A null text has no words and a
     null language is ``und``; repeated rows count each time; no texts give no rows.
     """
-    spark = docs.sparkSession
     counts = phrase_counts(docs, min_count, **scan)
-    folder = new_run_dir(spark, "collocations")
-    counts.where((F.col("f") >= min_count)).write.parquet(f"{folder}/frequent")
-    frequent = spark.read.parquet(f"{folder}/frequent")
-    sizes = counts.where("words = 1").groupBy("lang").agg(F.sum("f").alias("n"))
+    frequent, sizes = counts.where("words > 0"), counts.where("words = 0").select("lang", F.col("f").alias("n"))
 
     long = frequent.where("words > 2").withColumn("w", F.split("phrase", " "))
     inner = F.expr("flatten(transform(sequence(2, words - 1), k -> transform(sequence(1, words - k + 1), s -> array_join(slice(w, s, k), ' '))))")

@@ -11,14 +11,15 @@ is as concentrated around it as for independent ones.
 Bands of coordinates are buckets in which similar documents meet. Each document
 is first compared with the one it meets most often among the smallest of its
 buckets, which joins groups of near copies without comparing all pairs. What
-remains are buckets with documents of different groups. Their sketches are
-compared in blocks, and only pairs that look similar are verified. Every link
-is confirmed on the full sets.
+remains are buckets with documents of different groups. They are compared in
+blocks: first by their sketches, which leaves the documents that look similar to
+another one, then by their full sets. A block returns only links that join
+groups, so no list of pairs grows with the square of a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
+from quarry.llm.key_filter import key_filter, maybe_in
 from quarry.llm.words import mixed, shingle_hashes, slices, word_hashes
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
@@ -38,8 +40,8 @@ BANDS, ROWS = 42, 6
 COORDINATES = BANDS * ROWS
 #: Similar sets agree in fewer coordinates than this in 1 of 100,000 cases.
 LIKELY = int(0.69 * COORDINATES)
-#: Documents of a bucket, and partners of a document, that one group of rows holds.
-BLOCK = 512
+#: Documents, and shingles of their sets, that one block of a bucket or of partners holds.
+BLOCK, BLOCK_SHINGLES = 4_096, 4_000_000
 SLICE_BYTES = 4_000_000
 
 
@@ -82,27 +84,22 @@ def band_hashes(sketch: np.ndarray) -> np.ndarray:
     return mixed(total + np.arange(BANDS, dtype=np.uint64), 9).view(np.int64)
 
 
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The size of each text's set and two sums that stand for its content."""
-    for batch in batches:
-        for piece in slices(batch, "text", SLICE_BYTES):
-            sets = shingle_sets(piece.column("text"))
-            sums = [pa.array([int(mixed(s, seed).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()) for seed in (6, 7)]
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *sums],
-                                             names=["doc_id", "size", "c1", "c2"])
-
-
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size of each text's set, two sums that stand for its content, its sketch and its bands."""
     for batch in batches:
         for piece in slices(batch, "text", SLICE_BYTES):
             sets = shingle_sets(piece.column("text"))
-            at = [i for i, s in enumerate(sets) if len(s)]
-            if at:
-                sketch = similarity_sketches([sets[i] for i in at])
-                bands = pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * BANDS, pa.array(band_hashes(sketch).ravel()))
-                short = pa.array([row.tobytes() for row in mixed(sketch, 8).astype(np.uint8)], pa.binary())
-                yield pa.RecordBatch.from_arrays([piece.column("doc_id").take(pa.array(at)), pa.array([len(sets[i]) for i in at], pa.int64()), short, bands],
-                                                 names=["node", "size", "sketch", "bands"])
+            sizes = np.array([len(s) for s in sets])
+            sums = [pa.array([int(mixed(s, seed).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()) for seed in (6, 7)]
+            # Smaller sets are similar to equal ones only.
+            large = sizes * (100 - PERCENT) >= PERCENT
+            sketch = similarity_sketches([s for s, yes in zip(sets, large) if yes]) if large.any() else np.zeros((0, COORDINATES), np.uint64)
+            short, bands = (iter(rows) for rows in (mixed(sketch, 8).astype(np.uint8), band_hashes(sketch)))
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id"), pa.array(sizes, pa.int64()), *sums,
+                 pa.array([next(short).tobytes() if yes else None for yes in large], pa.binary()),
+                 pa.array([next(bands) if yes else None for yes in large], pa.list_(pa.int64()))],
+                names=["doc_id", "size", "c1", "c2", "sketch", "bands"])
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
@@ -128,22 +125,48 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different components whose sketches look similar, from two blocks of a bucket."""
-    found: list[tuple[int, int]] = []
+def _likely_partners(group: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """For every row of two blocks of a bucket, the rows of other components that look
+    similar. A pair that meets in several buckets counts in the first of its bands."""
+    nodes, parts, sizes, blocks = (group.column(c).to_numpy() for c in ("node", "component", "size", "block"))
+    sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(nodes), BANDS, ROWS)
+    i, j, band = (group.column(c)[0].as_py() for c in ("i", "j", "band"))
+    for x in np.flatnonzero(blocks == i):
+        others = np.flatnonzero((blocks == j) & (parts != parts[x]) & ((nodes > nodes[x]) | (i != j))
+                                & (100 * np.minimum(sizes, sizes[x]) >= PERCENT * np.maximum(sizes, sizes[x])))
+        same = sketch[others] == sketch[x]
+        yield x, others[(same.sum(axis=(1, 2)) >= LIKELY) & (same.all(axis=2).argmax(axis=1) == band)]
+
+
+def _likely_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that look similar to another one of their two blocks."""
+    for group in _groups(batches, ["bucket", "i", "j"]):
+        likely = np.zeros(group.num_rows, bool)
+        for x, near in _likely_partners(group):
+            likely[near] = True
+            likely[x] |= len(near) > 0
+        if likely.any():
+            yield group.filter(pa.array(likely))
+
+
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= PERCENT * (len(x) + len(y) - both)
+
+
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between different components of two blocks, found on the full sets.
+    Components that a link has joined are not compared again."""
     for group in _groups(batches, ["bucket", "i", "j"]):
-        nodes, parts, sizes, blocks = (group.column(c).to_numpy() for c in ("node", "component", "size", "block"))
-        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(nodes), COORDINATES)
-        i, j = group.column("i")[0].as_py(), group.column("j")[0].as_py()
-        for x in np.flatnonzero(blocks == i):
-            others = np.flatnonzero((blocks == j) & (parts != parts[x]) & ((nodes > nodes[x]) | (i != j))
-                                    & (100 * np.minimum(sizes, sizes[x]) >= PERCENT * np.maximum(sizes, sizes[x])))
-            near = others[(sketch[others] == sketch[x]).sum(axis=1) >= LIKELY]
-            found += [(min(nodes[x], y), max(nodes[x], y)) for y in nodes[near]]
-        if len(found) > 50_000:
+        nodes, sets = group.column("node").to_numpy(), [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("shingles")]
+        joined, found = group.column("component").to_numpy().copy(), []
+        for x, near in _likely_partners(group):
+            for y in near:
+                if joined[x] != joined[y] and _similar(sets[x], sets[y]):
+                    found.append((nodes[x], nodes[y]))
+                    joined[joined == joined[y]] = joined[x]
+        if found:
             yield _pairs(found)
-            found = []
-    yield _pairs(found)
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,39 +174,70 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in _groups(batches, ["a", "part"]):
         own = group.column("a")[0].as_py()
         rows = [(b, np.frombuffer(s.as_buffer(), np.uint64)) for b, s in zip(group.column("b").to_pylist(), group.column("shingles"))]
-        centres, found = [s for b, s in rows if b == own], []
-        for b, s in rows:
-            both = [(len(np.intersect1d(c, s, assume_unique=True)), len(c)) for c in centres] if b != own else []
-            if any(100 * n >= PERCENT * (size + len(s) - n) for n, size in both):
-                found.append((own, b))
+        centres = [s for b, s in rows if b == own]
+        found = [(own, b) for b, s in rows if b != own and any(_similar(c, s) for c in centres)]
         if found:
             yield _pairs(found)
 
 
-def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in slices(batch, "text", SLICE_BYTES):
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(piece.column("text"))], pa.binary())], names=["b", "shingles"])
+def _sets_of(wanted) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(maybe_in(wanted.value, batch.column("key").to_numpy())))
+            for piece in slices(batch, "text", SLICE_BYTES):
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(piece.column("text"))], pa.binary())],
+                    names=["node", "shingles"])
+    return run
+
+
+def with_sets(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` with the shingle set of each ``node``. A filter picks the texts whose sets
+    are needed, so the texts themselves are not shuffled."""
+    spark = docs.sparkSession
+    wanted = spark.sparkContext.broadcast(key_filter(rows.select(F.xxhash64("node"))))
+    docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(
+        _sets_of(wanted), "node bigint, shingles binary").write.parquet(path)
+    wanted.destroy()
+    return rows.join(spark.read.schema("node bigint, shingles binary").parquet(path), "node")
+
+
+def _blocks() -> F.Column:
+    """How many blocks the documents of a group need, by their number and size."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES))
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar. Each set travels once for
-    each partner ``a``, and the set of ``a`` once for each block of its partners."""
+    """The pairs (a, b, size of b) whose full shingle sets are similar. The set of ``b`` travels to its
+    partner ``a``, and the set of ``a`` once to each block of its partners."""
     spark = docs.sparkSession
-    pairs.distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/pairs")
-    blocks = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    partners = pairs.join(blocks, "a").select("a", "b", F.pmod(F.xxhash64("b"), "blocks").alias("part"))
-    wanted = partners.unionByName(blocks.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("part")))
-    ids = wanted.select(F.col("b").alias("doc_id")).distinct()
-    docs.join(ids, "doc_id", "left_semi").mapInArrow(_set_rows, "b bigint, shingles binary").write.parquet(f"{folder}/sets")
-    rows = wanted.join(spark.read.schema("b bigint, shingles binary").parquet(f"{folder}/sets"), "b")
-    rows.repartition("a", "part").sortWithinPartitions("a", "part").select("a", "part", "b", "shingles").mapInArrow(
+    blocks = pairs.groupBy("a").agg(_blocks().alias("blocks"))
+    partners = pairs.join(blocks, "a").select("a", F.pmod(F.xxhash64("b"), "blocks").alias("part"), F.col("b").alias("node"))
+    own = blocks.select("a", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("part"), F.col("a").alias("node"))
+    partners.unionByName(own).write.parquet(f"{folder}/partners")
+    rows = with_sets(docs, spark.read.parquet(f"{folder}/partners"), f"{folder}/sets").withColumnRenamed("node", "b")
+    rows.select("a", "part", "b", "shingles").repartition("a", "part").sortWithinPartitions("a", "part").mapInArrow(
         _confirmed, "a bigint, b bigint").write.parquet(f"{folder}/links")
     return spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links")
 
 
+def links_across_groups(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
+    """Links between documents that share a bucket (band, bucket, node, size, component) but
+    not their component. A large bucket is cut into blocks, and every two blocks meet in a
+    group of their own."""
+    spark = docs.sparkSession
+    apart = buckets.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), _blocks().alias("blocks"))
+    cells = buckets.join(apart.where("x <> y").select("bucket", "blocks"), "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    cells = cells.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "band", "block", "node", "size", "component")
+    in_cells = lambda rows: rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+    rows = cells.join(sketches.select("node", "sketch"), "node")
+    in_cells(rows).mapInArrow(_likely_members, rows.schema).write.parquet(f"{folder}/members")
+    rows = with_sets(docs, spark.read.parquet(f"{folder}/members"), f"{folder}/sets")
+    in_cells(rows).mapInArrow(_joining_links, "a bigint, b bigint").write.parquet(f"{folder}/links")
+    return spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -197,38 +251,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    docs.mapInArrow(_contents, "doc_id bigint, size bigint, c1 bigint, c2 bigint").write.parquet(f"{folder}/contents")
-    contents = spark.read.parquet(f"{folder}/contents")
+    docs.mapInArrow(_sketched, "doc_id bigint, size bigint, c1 bigint, c2 bigint, sketch binary, bands array<bigint>").write.parquet(f"{folder}/sketches")
+    contents = spark.read.parquet(f"{folder}/sketches")
     firsts = contents.where("size > 0 AND doc_id IS NOT NULL").groupBy("size", "c1", "c2").agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"))
-    copies = contents.join(firsts.where("node < last").drop("last"), ["size", "c1", "c2"]).where("doc_id <> node").select(
-        F.col("node").alias("a"), F.col("doc_id").alias("b")).distinct()
-
-    # Sets of fewer than four shingles are similar to equal ones only.
-    sketchable = firsts.where(F.col("size") * (100 - PERCENT) >= PERCENT).select(F.col("node").alias("doc_id")).distinct()
-    docs.join(sketchable, "doc_id", "left_semi").mapInArrow(
-        _sketched, "node bigint, size bigint, sketch binary, bands array<bigint>").write.parquet(f"{folder}/sketches")
-    sketches = spark.read.parquet(f"{folder}/sketches")
-    buckets = sketches.select("node", F.explode("bands").alias("bucket"))
+    later = contents.join(firsts.where("node < last").drop("last"), ["size", "c1", "c2"]).where("doc_id <> node")
+    copies = later.select(F.col("node").alias("a"), F.col("doc_id").alias("b")).distinct()
+
+    sketches = contents.where("sketch IS NOT NULL AND doc_id IS NOT NULL").join(
+        later.select("doc_id", "c1", "c2"), ["doc_id", "c1", "c2"], "left_anti").withColumnRenamed("doc_id", "node")
+    buckets = sketches.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last")
     buckets.join(shared, "bucket").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
 
-    met = buckets.where("node <> a").groupBy("node", "a").count()
-    nearest = met.groupBy("node").agg(F.max(F.struct("count", -F.col("a"))).alias("m")).select((-F.col("m.col2")).alias("a"), F.col("node").alias("b"))
+    met = buckets.where("node <> a").groupBy("node", "size", "a").agg(F.count(F.lit(1)).alias("times"))
+    nearest = met.groupBy("node").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a"), F.max("size").alias("size")).select(
+        "a", F.col("node").alias("b"), "size")
     links = confirmed_links(docs, nearest, f"{folder}/nearest")
     found = components(links)
-
-    of = buckets.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    of.write.parquet(f"{folder}/components")
-    of = spark.read.parquet(f"{folder}/components")
-    apart = of.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    apart = apart.where("x <> y").select("bucket", "blocks")
-    # A large bucket is cut into blocks, and every two blocks meet in a group of their own.
-    cells = of.join(apart, "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    cells = cells.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "component")
-    rows = cells.join(sketches.select("node", "size", "sketch"), "node").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
-    more = confirmed_links(docs, rows.mapInArrow(_likely_pairs, "a bigint, b bigint"), f"{folder}/likely")
+    buckets.join(found, "node", "left").select("band", "bucket", "node", "size", F.coalesce("component", "node").alias("component")).write.parquet(f"{folder}/components")
+    more = links_across_groups(docs, spark.read.parquet(f"{folder}/components"), sketches, f"{folder}/across")
 
     found = components(copies.unionByName(links).unionByName(more)).withColumnRenamed("node", "doc_id")
     return contents.select("doc_id", F.col("size").alias("n_shingles")).join(found, "doc_id", "left").select(

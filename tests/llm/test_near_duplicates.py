@@ -63,9 +63,10 @@ def test_documents_of_odd_table(spark, data_root):
 
 
 def test_rows_without_id_and_repeated_ids(spark):
-    docs = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (5, "a b c d"), (5, "x y"), (9, "x y")], "doc_id bigint, text string")
+    docs = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (5, "a b c d"), (5, "x y"), (9, "x y"),
+                                  (5, " ".join(WORDS[:50])), (12, " ".join(WORDS[:51]))], "doc_id bigint, text string")
     got = sorted((tuple(r) for r in near.near_duplicates(docs).collect()), key=str)
-    assert got == [(3, 1, 3, True), (5, 1, 3, False), (5, 1, 3, False), (9, 1, 3, False), (None, 1, None, True)]
+    assert got == [(12, 48, 3, False), (3, 1, 3, True), (5, 1, 3, False), (5, 1, 3, False), (5, 47, 3, False), (9, 1, 3, False), (None, 1, None, True)]
     assert near.near_duplicates(docs.where(F.lit(False))).count() == 0
 
 

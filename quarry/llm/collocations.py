@@ -10,8 +10,9 @@ A phrase counts as frequent once a single shard holds its share of the threshold
 Whatever reaches the threshold in all shards together reaches its share in one of them.
 So no counts are carried from scan to scan, only a filter of fixed size with the
 phrases found frequent. It only grows, and each shard remembers by which filter it was
-last scanned, so a phrase is counted in every shard once. A last scan counts the
-phrases in the filter exactly. False hits let it count more than it need, no less.
+last scanned, so a phrase is counted in every shard once. The last cycle counts the
+longest phrases, and those found frequent before once more, now exactly. False hits
+of the filter let it count more than it need, no less.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ LONGEST = 4
 #: A phrase gives way to a longer one that holds it and has this share of its count.
 COVERED_PERCENT = 80
 BEST_PER_LANGUAGE = 2_000
-SHARDS = 4
+SHARDS = 3
 SLICE_BYTES = 4_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -86,30 +87,33 @@ class _Phrases:
 
 
 def _scanned(words_too: bool, now, before) -> Callable:
-    """Counts, slice by slice, of words (if ``words_too``) and of the phrases whose two
-    parts are in the filter ``now`` and were not both in ``before``."""
+    """Counts, slice by slice, of words (if ``words_too``) and of the phrases, except the
+    longest, whose two parts are in the filter ``now`` and were not both in ``before``.
+    ``part`` tells which of them can be parts of phrases that are scanned."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", SLICE_BYTES):
-                phrases, found = _Phrases(part), []
+            for piece in slices(batch, "text", SLICE_BYTES):
+                phrases = _Phrases(piece)
                 keys, counted = phrases.of(1)
-                if words_too:
-                    found.append(keys)
-                seen, done = maybe_in(now.value, keys), maybe_in(before.value, keys)
-                for n in range(2, LONGEST + 1):
+                if not words_too:
+                    counted = counted & False
+                for n in range(1, LONGEST):
+                    distinct, times = np.unique(keys[counted], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(distinct.view(np.int64)), pa.array(np.full(len(distinct), n < LONGEST - 1)), pa.array(times.astype(np.int64))],
+                        names=["key", "part", "f"])
+                    seen, done = (maybe_in(f.value, keys) for f in (now, before))
                     wanted = seen[:-1] & seen[1:] & ~(done[:-1] & done[1:])
-                    if not seen.any():
+                    if n == LONGEST - 1 or not seen.any():
                         break
-                    keys, counted = phrases.of(n)
-                    found.append(keys[wanted & counted])
-                    seen, done = (maybe_in(f.value, keys) & counted for f in (now, before))
-                distinct, times = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64),) * 2
-                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(times.astype(np.int64))], names=["key", "f"])
+                    keys, whole = phrases.of(n + 1)
+                    counted = wanted & whole
     return run
 
 
 def _exact(frequent) -> Callable:
-    """Counts, slice by slice, of the phrases in a filter, and of all words (as no phrase)."""
+    """Counts, slice by slice, of the phrases in a filter, of the longest ones whose two
+    parts are in it, and of all words (as no phrase)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
@@ -119,9 +123,11 @@ def _exact(frequent) -> Callable:
                     names=["lang", "phrase", "words", "f"])
                 used, sizes = np.unique(phrases.text, return_counts=True)
                 yield rows(used, pa.nulls(len(used), pa.string()), 0, sizes)
+                known = np.zeros(0, bool)
                 for n in range(1, LONGEST + 1):
                     keys, counted = phrases.of(n)
-                    at = np.flatnonzero(counted & maybe_in(frequent.value, keys))
+                    known = counted & (maybe_in(frequent.value, keys) if n < LONGEST else known[:-1] & known[1:])
+                    at = np.flatnonzero(known)
                     _, first, times = np.unique(keys[at], return_index=True, return_counts=True)
                     at = at[first]
                     yield rows(phrases.text[at], _texts_at(phrases.joined, phrases.start[at], phrases.start[at + n] - 1), n, times)
@@ -143,12 +149,15 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
         if step >= shards and np.array_equal(filters[step], before):
             break
         sent = [spark.sparkContext.broadcast(f) for f in (filters[step], before)]
-        found = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_scanned(step < shards, *sent), "key bigint, f bigint")
-        frequent = found.groupBy("key").agg(F.sum("f").alias("f")).where(F.col("f") >= share).select("key")
-        filters.append(filters[step] | key_filter(frequent, filter_bits))
+        found = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
+            _scanned(step < shards, *sent), "key bigint, part boolean, f bigint")
+        path = f"{folder}/frequent/step={step}"
+        found.groupBy("key", "part").agg(F.sum("f").alias("f")).where(F.col("f") >= share).select("key", "part").write.parquet(path)
+        filters.append(filters[step] | key_filter(spark.read.parquet(path).where("part").select("key"), filter_bits))
         for b in sent:
             b.destroy()
-    counted = texts.select("lang", "text").mapInArrow(_exact(spark.sparkContext.broadcast(filters[-1])), "lang string, phrase string, words int, f bigint")
+    frequent = key_filter(spark.read.parquet(f"{folder}/frequent").select("key"), filter_bits)
+    counted = texts.select("lang", "text").mapInArrow(_exact(spark.sparkContext.broadcast(frequent)), "lang string, phrase string, words int, f bigint")
     counted.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).where((F.col("f") >= min_count) | (F.col("words") == 0)).write.parquet(f"{folder}/counts")
     return spark.read.parquet(f"{folder}/counts")
 

@@ -33,6 +33,8 @@ HELD_TOKENS = 8_000_000
 PROBES = 5
 #: Bits for each entry, for about 0.5 % false hits.
 BITS_PER_ENTRY = 12
+#: Small parts get more: in a few bits, false hits follow one upon another.
+LEAST_BITS = 2**12
 #: Weight of the bigram estimate against the unigram one.
 BIGRAM_WEIGHT = 0.2
 FLUSH = 1_000_000
@@ -164,7 +166,7 @@ def _part_model(table: pa.Table) -> pa.Table:
     pairs, pair_counts = _summed(read("bigrams", np.uint64))
     grams, gram_counts = np.concatenate([known, pairs]), np.concatenate([counts, pair_counts])
     entries, number = _entries(grams, gram_counts)
-    bits = np.zeros(-(-len(entries) * BITS_PER_ENTRY // 8) * 8, bool)
+    bits = np.zeros(max(-(-len(entries) * BITS_PER_ENTRY // 8) * 8, LEAST_BITS), bool)
     for place in _bits(entries, number, len(bits)) if len(entries) else ():
         bits[place] = True
     model = pa.table({
@@ -236,9 +238,11 @@ def _counts(blocks: list[Broadcast], pieces: list[np.ndarray]) -> Iterator[np.nd
     return (_STEPS[s] for s in steps)
 
 
-def _scores(counts: np.ndarray, back: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+def _scores(counts: np.ndarray, back: np.ndarray, at: np.ndarray, total: int, distinct: int) -> np.ndarray:
     """log10 probability of each token sequence, from the counts of its distinct
-    words and then of its bigrams."""
+    words and then of its bigrams. No count exceeds the ``total`` of all tokens,
+    whatever the filter says, so no probability exceeds 1."""
+    counts, size = np.minimum(counts, total), total + distinct + 1
     own, pair = counts[: len(counts) - len(back)][back], counts[len(counts) - len(back):]
     # Every text ends with the end token, which also stands before the next one.
     before = np.concatenate([own[-1:], own[:-1]])
@@ -278,7 +282,7 @@ def scored_texts(docs: DataFrame, learned: str) -> DataFrame:
         def scored() -> Iterator[pa.RecordBatch]:
             for (ids, key, at, back, _), counts in zip(held, _counts(blocks, [h[-1] for h in held])):
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(key), pa.array(np.diff(at)), pa.array(_scores(counts, back, at, total + distinct + 1))],
+                    [ids, pa.array(key), pa.array(np.diff(at)), pa.array(_scores(counts, back, at, total, distinct))],
                     names=["doc_id", "key", "n_tokens", "score"])
 
         for batch in batches:

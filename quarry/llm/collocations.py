@@ -141,7 +141,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
     spark = docs.sparkSession
     folder = new_run_dir(spark, "collocations")
     docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"),
-                F.pmod(F.monotonically_increasing_id(), F.lit(shards)).alias("shard")).where("text <> ''").write.partitionBy("shard").parquet(f"{folder}/texts")
+                F.pmod(F.monotonically_increasing_id(), F.lit(shards)).alias("shard")).where("text <> ''").write.partitionBy("shard").option("compression", "zstd").parquet(f"{folder}/texts")
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
     share, filters = -(-min_count // shards), [np.zeros(filter_bits // 64, np.uint64)]
     for step in count():

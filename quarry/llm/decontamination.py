@@ -109,8 +109,8 @@ def _matcher(items: Broadcast, coverage: float):
     return matches
 
 
-def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """Add ``matches``: the benchmark items (item_id, text) of which at least
+def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, out: str = "matches") -> DataFrame:
+    """Add the column ``out``: the benchmark items (item_id, text) of which at least
     ``coverage`` lies in the row's text, as an array of item_id and coverage.
 
     Words are compared without case and ASCII punctuation. Null and blank texts
@@ -127,7 +127,7 @@ def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, coverage: floa
             continue
         items = docs.sparkSession.sparkContext.broadcast(_items([r[0] for r in rows], [r[1] for r in rows]))
         found.append(_matcher(items, coverage)(F.col("text").cast("string")))
-    return docs.withColumn("matches", F.concat(*found))
+    return docs.withColumn(out, F.concat(*found))
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,6 +127,27 @@ def test_surrogates_never_run_out(spark, monkeypatch):
     assert len(new) == len(people) and not new & set(people)
 
 
+def test_names_are_replaced_wherever_they_stand(spark):
+    # The people are made up for the test.
+    texts = ["Mr. John Smith came. Later Smith left and John Smith called. Dr. Anna Berg agreed. Berg's ApiKey=abcdefghijklmnop",
+             "Anna Berg met Dr. Lee. Lee Smith, Mrs Lee Berg", "The Smith of the village"]
+    got = [r.text for r in surrogates.with_surrogates(texts_frame(spark, texts), "key").orderBy("doc_id").collect()]
+    first = re.fullmatch(r"Mr\. (\w+n) (\w+) came\. Later (\w+) left and (\w+) (\w+) called\. Dr\. (\w+na) (\w+) agreed\. (\w+)'s ApiKey=([a-z]{16})", got[0])
+    john, smith, again, john_again, third, anna, berg, bergs, secret = first.groups()
+    assert smith == again == third != "Smith" and john == john_again != "John" and berg == bergs != "Berg" and secret != "abcdefghijklmnop"
+    assert got[1].startswith(f"{anna} {berg} met Dr. ") and not re.search("Anna|Berg|Lee", got[1]) and got[2] == texts[2]
+
+
+def test_surrogates_leave_odd_rows_and_columns_alone(spark):
+    # The address is made up for the test.
+    rows = [(1, "mail a.b@example.com", "d", 1), (1, "mail a.b@example.com", "d", 1), (None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, digest string, new int")
+    got = surrogates.with_surrogates(docs, "key")
+    assert got.columns == docs.columns and surrogates.with_surrogates(docs.limit(0), "key").count() == 0
+    found = sorted(map(tuple, got.collect()), key=str)
+    assert found[0] == found[1] and found[0][2:] == ("d", 1) and found[0][1] != rows[0][1] and found[2] == (None,) * 4
+
+
 def test_fingerprints_and_edits(spark):
     texts = [" ".join(WORDS), None, "", "a b", LONG]
     got = {r.doc_id: r for r in fingerprints.edit_sensitivity(texts_frame(spark, texts)).collect()}

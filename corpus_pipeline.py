@@ -16,30 +16,41 @@ from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
 
+def _unused_name(docs: DataFrame, name: str) -> str:
+    """A column name that no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.fitted_quality(docs, read_table(spark, sf_dir, "labels"))
-    return quality.with_quality(docs, model, "_quality").where(F.col("_quality") >= quality.THRESHOLD).drop("_quality")
+    score = _unused_name(docs, "quality")
+    return quality.with_quality(docs, model, score).where(F.col(score) >= quality.THRESHOLD).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near-duplicate documents only the one with the smallest id. Documents
-    without an id stay; of rows that repeat an id one stays."""
+    without an id stay. Rows that share an id are one document, which keeps each of
+    its different texts once."""
     grouped = ngram_join.similar_documents(docs)
     first = grouped.where("doc_id = component_id").select("doc_id").distinct()
-    known = docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    known = docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return known.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    found = decontamination.with_benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("matches") == 0).drop("matches")
+    matches = _unused_name(docs, "matches")
+    found = decontamination.with_benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"), out=matches)
+    return found.where(F.size(matches) == 0).select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, personal data replaced by surrogates."""
-    return surrogates.with_surrogates(docs, key="corpus")
+    return surrogates.with_surrogates(docs, surrogates.surrogate_key(spark))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ KEY_SETTING = "spark.quarry.surrogates.key"
 
 #: A format must have this many values for each of its entities.
 ROOM = 4
+#: Places over which the entities of one format are spread.
+FORMAT_PLACES = 64
 
 #: Titles before a name: men's, women's and those of either.
 MALE_TITLES = ["Mr", "Mister", "Herr", "Monsieur", "Señor", "господин"]
@@ -178,7 +180,9 @@ def distinct_surrogates(found: DataFrame, key: str) -> DataFrame:
     chosen = found.select("kind", "known").distinct().withColumn("form", value_format(F.col("kind"), F.col("known"))).checkpoint()
     full = chosen.groupBy("kind", "form").agg(F.count(F.lit(1)).alias("n")).select(
         "kind", "form", _missing_places(F.col("kind"), F.col("form"), F.col("n")).alias("more")).where("more > 0")
-    chosen = chosen.join(full, ["kind", "form"], "left").select("kind", "known", F.coalesce("more", F.lit(0)).alias("more"), F.lit(0).alias("draw"))
+    # Most entities may share one format, so they meet it in several places.
+    full = full.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(FORMAT_PLACES - 1))))
+    chosen = chosen.withColumn("place", F.pmod(F.hash("known"), F.lit(FORMAT_PLACES))).join(full, ["kind", "form", "place"], "left").select("kind", "known", F.coalesce("more", F.lit(0)).alias("more"), F.lit(0).alias("draw"))
     while True:
         chosen = chosen.select("kind", "known", "more", "draw", surrogate(
             F.col("kind"), F.col("known"), F.col("draw"), F.col("more"), key).alias("surrogate")).checkpoint()

@@ -45,10 +45,10 @@ BLOCK, BLOCK_SHINGLES = 4_096, 4_000_000
 SLICE_BYTES = 4_000_000
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, n: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted hashes."""
     words, at, _, _ = word_hashes(texts)
-    hashes, at = shingle_hashes(words, at, SHINGLE_WORDS)
+    hashes, at = shingle_hashes(words, at, n)
     return [np.unique(hashes[a:b]) for a, b in zip(at, at[1:])]
 
 
@@ -138,66 +138,72 @@ def _likely_partners(group: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield x, others[(same.sum(axis=(1, 2)) >= LIKELY) & (same.all(axis=2).argmax(axis=1) == band)]
 
 
-def _likely_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows that look similar to another one of their two blocks."""
-    for group in _groups(batches, ["bucket", "i", "j"]):
-        likely = np.zeros(group.num_rows, bool)
-        for x, near in _likely_partners(group):
-            likely[near] = True
-            likely[x] |= len(near) > 0
-        if likely.any():
-            yield group.filter(pa.array(likely))
+def _likely_members(partners: Callable) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows that look similar to another one of their two blocks."""
+        for group in _groups(batches, ["bucket", "i", "j"]):
+            likely = np.zeros(group.num_rows, bool)
+            for x, near in partners(group):
+                likely[near] = True
+                likely[x] |= len(near) > 0
+            if likely.any():
+                yield group.filter(pa.array(likely))
+    return run
 
 
-def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     both = len(np.intersect1d(x, y, assume_unique=True))
-    return 100 * both >= PERCENT * (len(x) + len(y) - both)
-
-
-def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between different components of two blocks, found on the full sets.
-    Components that a link has joined are not compared again."""
-    for group in _groups(batches, ["bucket", "i", "j"]):
-        nodes, sets = group.column("node").to_numpy(), [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("shingles")]
-        joined, found = group.column("component").to_numpy().copy(), []
-        for x, near in _likely_partners(group):
-            for y in near:
-                if joined[x] != joined[y] and _similar(sets[x], sets[y]):
-                    found.append((nodes[x], nodes[y]))
-                    joined[joined == joined[y]] = joined[x]
-        if found:
-            yield _pairs(found)
-
-
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of a document with its partners; its own set comes with them."""
-    for group in _groups(batches, ["a", "part"]):
-        own = group.column("a")[0].as_py()
-        rows = [(b, np.frombuffer(s.as_buffer(), np.uint64)) for b, s in zip(group.column("b").to_pylist(), group.column("shingles"))]
-        centres = [s for b, s in rows if b == own]
-        found = [(own, b) for b, s in rows if b != own and any(_similar(c, s) for c in centres)]
-        if found:
-            yield _pairs(found)
-
-
-def _sets_of(wanted) -> Callable:
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
+def _joining_links(partners: Callable, percent: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between different components of two blocks, found on the full sets.
+        Components that a link has joined are not compared again."""
+        for group in _groups(batches, ["bucket", "i", "j"]):
+            nodes, sets = group.column("node").to_numpy(), [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("shingles")]
+            joined, found = group.column("component").to_numpy().copy(), []
+            for x, near in partners(group):
+                for y in near:
+                    if joined[x] != joined[y] and _similar(sets[x], sets[y], percent):
+                        found.append((nodes[x], nodes[y]))
+                        joined[joined == joined[y]] = joined[x]
+            if found:
+                yield _pairs(found)
+    return run
+
+
+def _confirmed(percent: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links of a document with its partners; its own set comes with them."""
+        for group in _groups(batches, ["a", "part"]):
+            own = group.column("a")[0].as_py()
+            rows = [(b, np.frombuffer(s.as_buffer(), np.uint64)) for b, s in zip(group.column("b").to_pylist(), group.column("shingles"))]
+            centres = [s for b, s in rows if b == own]
+            found = [(own, b) for b, s in rows if b != own and any(_similar(c, s, percent) for c in centres)]
+            if found:
+                yield _pairs(found)
+    return run
+
+
+def _sets_of(wanted, words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(maybe_in(wanted.value, batch.column("key").to_numpy())))
             for piece in slices(batch, "text", SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(piece.column("text"))], pa.binary())],
+                    [piece.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(piece.column("text"), words)], pa.binary())],
                     names=["node", "shingles"])
     return run
 
 
-def with_sets(docs: DataFrame, rows: DataFrame, path: str) -> DataFrame:
+def with_sets(docs: DataFrame, rows: DataFrame, path: str, words: int) -> DataFrame:
     """``rows`` with the shingle set of each ``node``. A filter picks the texts whose sets
     are needed, so the texts themselves are not shuffled."""
     spark = docs.sparkSession
     wanted = spark.sparkContext.broadcast(key_filter(rows.select(F.xxhash64("node"))))
     docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(
-        _sets_of(wanted), "node bigint, shingles binary").write.parquet(path)
+        _sets_of(wanted, words), "node bigint, shingles binary").write.parquet(path)
     wanted.destroy()
     return rows.join(spark.read.schema("node bigint, shingles binary").parquet(path), "node")
 
@@ -207,24 +213,25 @@ def _blocks() -> F.Column:
     return F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES))
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame, folder: str) -> DataFrame:
-    """The pairs (a, b, size of b) whose full shingle sets are similar. The set of ``b`` travels to its
+def confirmed_links(docs: DataFrame, pairs: DataFrame, folder: str, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """The pairs (a, b, size of b) whose full sets of ``words``-word shingles are similar. The set of ``b`` travels to its
     partner ``a``, and the set of ``a`` once to each block of its partners."""
     spark = docs.sparkSession
     blocks = pairs.groupBy("a").agg(_blocks().alias("blocks"))
     partners = pairs.join(blocks, "a").select("a", F.pmod(F.xxhash64("b"), "blocks").alias("part"), F.col("b").alias("node"))
     own = blocks.select("a", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("part"), F.col("a").alias("node"))
     partners.unionByName(own).write.parquet(f"{folder}/partners")
-    rows = with_sets(docs, spark.read.parquet(f"{folder}/partners"), f"{folder}/sets").withColumnRenamed("node", "b")
+    rows = with_sets(docs, spark.read.parquet(f"{folder}/partners"), f"{folder}/sets", words).withColumnRenamed("node", "b")
     rows.select("a", "part", "b", "shingles").repartition("a", "part").sortWithinPartitions("a", "part").mapInArrow(
-        _confirmed, "a bigint, b bigint").write.parquet(f"{folder}/links")
+        _confirmed(percent), "a bigint, b bigint").write.parquet(f"{folder}/links")
     return spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links")
 
 
-def links_across_groups(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
+def links_across_groups(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, folder: str, partners: Callable = _likely_partners,
+                        words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Links between documents that share a bucket (band, bucket, node, size, component) but
     not their component. A large bucket is cut into blocks, and every two blocks meet in a
-    group of their own."""
+    group of their own, where ``partners`` picks the rows to compare by their sketches."""
     spark = docs.sparkSession
     apart = buckets.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), _blocks().alias("blocks"))
     cells = buckets.join(apart.where("x <> y").select("bucket", "blocks"), "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
@@ -232,9 +239,9 @@ def links_across_groups(docs: DataFrame, buckets: DataFrame, sketches: DataFrame
     cells = cells.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "band", "block", "node", "size", "component")
     in_cells = lambda rows: rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
     rows = cells.join(sketches.select("node", "sketch"), "node")
-    in_cells(rows).mapInArrow(_likely_members, rows.schema).write.parquet(f"{folder}/members")
-    rows = with_sets(docs, spark.read.parquet(f"{folder}/members"), f"{folder}/sets")
-    in_cells(rows).mapInArrow(_joining_links, "a bigint, b bigint").write.parquet(f"{folder}/links")
+    in_cells(rows).mapInArrow(_likely_members(partners), rows.schema).write.parquet(f"{folder}/members")
+    rows = with_sets(docs, spark.read.parquet(f"{folder}/members"), f"{folder}/sets", words)
+    in_cells(rows).mapInArrow(_joining_links(partners, percent), "a bigint, b bigint").write.parquet(f"{folder}/links")
     return spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links")
 
 

@@ -1,25 +1,29 @@
 """Near-duplicate documents by exact Jaccard similarity of word shingles.
 
-The join partitions the universe of shingles. Document sizes fall into bands
-whose bounds grow by a third, so that similar documents lie in one band or two
-neighbouring ones. Within a band at most H shingles of two similar documents
-differ. Hashing shingles into more than H segments leaves at least one segment
-equal in both (pigeonhole), so the content of each segment is a signature.
+Exact copies are merged first, over the whole table. The join then partitions the
+universe of shingles. Document sizes fall into bands whose bounds grow by a third, so
+that similar documents lie in one band or two neighbouring ones. Within a band at most
+H shingles of two similar documents differ. Hashing shingles into more than H segments
+leaves at least one segment equal in both (pigeonhole), so the content of each segment
+is a signature.
 
 Costs decide what a document emits. Mostly one signature for every non-empty
 segment is enough. Where so many segments are empty that the pigeonhole bound
 would fail, the document also emits every segment with one shingle deleted,
 and where even that can't make up for them, its empty segments as well.
 
-Signatures meet in groups. Small groups give all their pairs. Large groups
-(copies, boilerplate) give a star of pairs, and only documents for which such
-groups use up the spare segments are compared again, across components. Every
-candidate pair is verified on its whole shingle sets.
+Each document is first compared with the one it meets most often among the smallest
+of its signatures, which joins groups of near copies. What remains are signatures
+shared by documents of different groups. There are more segments than the bound needs,
+so similar documents share at least ``spare + 1`` signatures: a document that has no
+more than ``spare`` left has no partner, and any other meets each partner in one of its
+rarest ones, all but ``spare``. Only in those are documents compared, block by block, by
+sketches that never rule out a similar pair, and then on their full sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,24 +31,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
-from quarry.llm.words import mixed, shingle_hashes, slices, word_hashes
-from quarry.session import ensure_checkpoint_dir, new_run_dir
+from quarry.llm.key_filter import key_filter, maybe_in
+from quarry.llm.near_duplicates import confirmed_links, links_across_groups, shingle_sets
+from quarry.llm.words import mixed, slices
+from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 #: Two sets are similar when 100 * intersection >= 75 * union.
 PERCENT = 75
-#: A signature shared by more documents gives a star instead of all pairs.
-SMALL_GROUP = 8
+#: Documents of one signature that a task hands on for grouping; others are known to be in a group.
+HANDED_ON = 8
 #: Segments beyond the pigeonhole bound, as a share of it.
 SPARE = 0.25
 #: Signatures gathered in a task before they are handed on.
 FLUSH = 1_000_000
+#: Shingles whose signatures are grouped in one piece.
+PART_SHINGLES = 2_000_000
 SKETCH_LONGS = 32
 
-_COUNT, _SAME, _PAIR, _MEMBER = range(4)
-_FOUND = "kind byte, a bigint, b bigint, spare bigint, sketch array<bigint>"
-
 
 def _band_tops() -> np.ndarray:
     tops = [1]
@@ -56,21 +61,6 @@ def _band_tops() -> np.ndarray:
 _TOPS = _band_tops()
 
 
-def shingle_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles (48-bit hashes) of each text in a slice, and each set's size."""
-    words, at, _, _ = word_hashes(batch.column("text"))
-    hashes, at = shingle_hashes(words, at, SHINGLE_WORDS)
-    out, sizes = [], np.zeros(batch.num_rows, np.int64)
-    for lo in range(0, batch.num_rows, 65_536):
-        hi = min(lo + 65_536, batch.num_rows)
-        owner = np.repeat(np.arange(hi - lo, dtype=np.uint64), np.diff(at[lo: hi + 1]))
-        keyed = np.sort((owner << np.uint64(48)) | (hashes[at[lo]: at[hi]] >> np.uint64(16)))
-        keyed = keyed[np.append(True, keyed[1:] != keyed[:-1])[: len(keyed)]]
-        sizes[lo:hi] = np.bincount((keyed >> np.uint64(48)).astype(np.int64), minlength=hi - lo)
-        out.append(keyed & np.uint64(2**48 - 1))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64), sizes
-
-
 def sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Bits that count the shingles of each text modulo 2, as 64-bit integers. Two
     sketches differ in no more places than the sets do."""
@@ -80,6 +70,27 @@ def sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sizes), SKETCH_LONGS)
 
 
+def _joined_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingle sets of some texts one behind the other, and their sizes."""
+    sets = shingle_sets(texts, SHINGLE_WORDS)
+    return np.concatenate([np.zeros(0, np.uint64), *sets]), np.array([len(s) for s in sets], np.int64)
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The size of each text's set, two sums that stand for its content, and its sketch with the size behind it."""
+    for batch in batches:
+        for piece in slices(batch, "text"):
+            shingles, sizes = _joined_sets(piece.column("text"))
+            at = np.concatenate([[0], np.cumsum(sizes)])
+            sums = []
+            for seed in (6, 8):
+                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles, seed), dtype=np.uint64)])
+                sums.append(pa.array((total[at[1:]] - total[at[:-1]]).view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("doc_id"), pa.array(sizes), *sums, pa.array([s.tobytes() for s in np.column_stack([sketches(shingles, sizes), sizes])], pa.binary())],
+                names=["doc_id", "size", "c1", "c2", "sketch"])
+
+
 def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signature, position of its document, and the document's spare segments
     (below 0: none), for the documents' own size bands and the ones below."""
@@ -116,153 +127,105 @@ def signatures(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def _grouped(signature: np.ndarray, doc: np.ndarray, spare: np.ndarray, last: bool):
-    """Candidate pairs and members of large groups; unless ``last``, also the entries
-    to hand on, of which large groups keep just enough to stay large."""
-    order = np.lexsort((doc, signature))
-    signature, doc, spare = signature[order], doc[order], spare[order]
+def _runs(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place in, and size of, the run of equal values that each sorted signature belongs to."""
     first = np.flatnonzero(np.append(True, signature[1:] != signature[:-1])[: len(signature)])
     size = np.diff(np.append(first, len(signature)))
-    rank = np.arange(len(signature)) - np.repeat(first, size)
-    whole = np.repeat(size, size)
-    centre = np.repeat(doc[first], size)
-    large = whole > SMALL_GROUP
-    star = large & (rank > 0)
-    found = [(_PAIR, centre[star], doc[star], np.zeros(star.sum(), np.int64)),
-             (_MEMBER, signature[large].view(np.int64), doc[large], spare[large])]
-    if last:
-        for k in range(1, SMALL_GROUP):
-            at = np.flatnonzero(~large & (rank >= k))
-            found.append((_PAIR, doc[at - k], doc[at], np.zeros(len(at), np.int64)))
-    keep = rank <= SMALL_GROUP
-    rows = [np.stack([np.full(len(a), kind), a, b, c], 1) for kind, a, b, c in found if len(a)]
-    rows = np.concatenate(rows) if rows else np.zeros((0, 4), np.int64)
-    pairs = rows[rows[:, 0] == _PAIR]
-    pairs = pairs[pairs[:, 1] != pairs[:, 2]]
-    return np.concatenate([np.unique(pairs, axis=0), rows[rows[:, 0] != _PAIR]]), signature[keep], doc[keep], spare[keep]
-
-
-def _signature_blocks(parts: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple[int, int], int] = {}
-        texts, found, held, count = [], [np.zeros((0, 4), np.int64)], [], 0
-
-        def blocks():
-            entries = tuple(np.concatenate(x) for x in zip(*held)) if held else (np.zeros(0, np.uint64),) + (np.zeros(0, np.int64),) * 2
-            # A part and 32 bits stand for a signature.
-            part = (entries[0] >> np.uint64(32)) % np.uint64(parts)
-            more, signature, doc, spare = _grouped(part << np.uint64(32) | entries[0] & np.uint64(2**32 - 1), *entries[1:], last=False)
-            part, signature = (signature >> np.uint64(32)).astype(np.int64), signature.astype(np.uint32)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
-            rows, counted = np.concatenate([*found, more]), np.concatenate(texts)
-            share, counted_share = (np.linspace(0, len(x), parts + 1).astype(int) for x in (rows, counted))
-            out = []
-            for p in range(parts):
-                at = order[cuts[p]: cuts[p + 1]]
-                at = at[np.argsort(doc[at], kind="stable")]
-                first = np.flatnonzero(np.append(True, (np.diff(doc[at]) != 0) | (np.diff(spare[at]) != 0))[: len(at)])
-                own = rows[share[p]: share[p + 1]]
-                if len(at) or len(own) or counted_share[p] < counted_share[p + 1]:
-                    out.append((p, doc[at][first].tobytes(), spare[at][first].astype(np.int32).tobytes(),
-                                np.diff(np.append(first, len(at))).astype(np.int32).tobytes(),
-                                signature[at].tobytes(), own.tobytes(), counted[counted_share[p]: counted_share[p + 1]].tobytes()))
-            names = ["part", "docs", "spares", "counts", "signatures", "found", "texts"]
-            types = [pa.int32()] + [pa.binary()] * 6
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], names=names)
+    return np.arange(len(signature)) - np.repeat(first, size), np.repeat(size, size)
 
-        for batch in batches:
-            for piece in slices(batch, "text"):
-                shingles, sizes = shingle_sets(piece)
-                ids = piece.column("doc_id")
-                known = ids.is_valid().to_numpy(zero_copy_only=False)
-                ids = ids.fill_null(0).to_numpy()
-                texts.append(np.column_stack([known, ids, sizes, sketches(shingles, sizes)]).astype(np.int64))
-                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles, 6), dtype=np.uint64)])
-                at = np.concatenate([[0], np.cumsum(sizes)])
-                content = (total[at[1:]] - total[at[:-1]]).tolist()
-                fresh = np.zeros(len(ids), bool)
-                same = []
-                for i in np.flatnonzero(known & (sizes > 0)).tolist():
-                    first = seen.setdefault((content[i], int(sizes[i])), int(ids[i]))
-                    if first == ids[i]:
-                        fresh[i] = True
-                    else:
-                        same.append((_SAME, first, int(ids[i]), 0))
-                if same:
-                    found.append(np.array(same, np.int64))
-                signature, doc, spare = signatures(shingles[np.repeat(fresh, sizes)], sizes[fresh])
-                held.append((signature, ids[fresh][doc], spare))
-                count += len(signature)
-                if count > FLUSH:
-                    yield blocks()
-                    texts, found, held, count = [], found[:1], [], 0
-        if texts:
-            yield blocks()
-    return run
 
+_BLOCK = {"key": "int", "part": "int", "docs": "binary", "spares": "binary", "counts": "binary", "signatures": "binary"}
 
-def _met(parts: int):
-    def run(table: pa.Table) -> pa.Table:
-        """All signatures of one part: what the documents found there."""
-        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        counts = read("counts", np.int32)
-        part = np.uint64(table.column("part")[0].as_py() << 32)
-        rows = _grouped(read("signatures", np.uint32) | part, np.repeat(read("docs", np.int64), counts),
-                        np.repeat(read("spares", np.int32), counts).astype(np.int64), last=True)[0]
-        rows = np.concatenate([read("found", np.int64).reshape(-1, 4), rows])
-        found = pa.table({"kind": rows[:, 0].astype(np.int8), "a": rows[:, 1], "b": rows[:, 2], "spare": rows[:, 3],
-                          "sketch": pa.nulls(len(rows), pa.list_(pa.int64()))})
-        texts = read("texts", np.int64).reshape(-1, 3 + SKETCH_LONGS)
-        places = np.arange(len(texts) + 1, dtype=np.int32) * SKETCH_LONGS
-        return pa.concat_tables([found, pa.table({
-            "kind": np.full(len(texts), _COUNT, np.int8), "a": pa.array(texts[:, 1], mask=texts[:, 0] == 0), "b": texts[:, 2],
-            "spare": np.zeros(len(texts), np.int64), "sketch": pa.ListArray.from_arrays(places, pa.array(texts[:, 3:].ravel()))})])
-    return run
 
+def _block(key: int, part: int, signature: np.ndarray, doc: np.ndarray, spare: np.ndarray) -> tuple:
+    """Signatures with their documents, each document once."""
+    order = np.lexsort((spare, doc))
+    signature, doc, spare = signature[order], doc[order], spare[order]
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (spare[1:] != spare[:-1])))
+    return (key, part, doc[first].tobytes(), spare[first].astype(np.int32).tobytes(),
+            np.diff(np.append(first, len(doc))).astype(np.int32).tobytes(), signature.tobytes())
+
+
+def _signature_blocks(parts: int, wanted) -> Callable:
+    """The signatures of the documents in the filter ``wanted``, in blocks for each part of
+    their space, where a part and 32 bits stand for a signature. Of a signature that many
+    documents of a task share only some go there; the others, known to be in a group, go
+    out evenly (part -1)."""
+    def blocks(held: list[tuple]) -> pa.RecordBatch:
+        signature, doc, spare = (np.concatenate(x) for x in zip(*held))
+        signature = (signature >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | signature & np.uint64(2**32 - 1)
+        order = np.lexsort((doc, signature))
+        signature, doc, spare = signature[order], doc[order], spare[order]
+        known = _runs(signature)[0] >= HANDED_ON
+        out = [_block(int(signature[known][0]) % parts, -1, signature[known], doc[known], spare[known])] if known.any() else []
+        signature, doc, spare = signature[~known], doc[~known], spare[~known]
+        part = (signature >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist()
+        for a, b in zip(cuts, [*cuts[1:], len(part)]):
+            out.append(_block(int(part[a]), int(part[a]), signature[a:b].astype(np.uint32), doc[a:b], spare[a:b]))
+        types = [pa.int32() if t == "int" else pa.binary() for t in _BLOCK.values()]
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), types)], names=list(_BLOCK))
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in slices(batch, "text"):
-            shingles, sizes = shingle_sets(piece)
-            at = np.concatenate([[0], np.cumsum(sizes)])
-            yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array([shingles[x:y].tobytes() for x, y in zip(at, at[1:])], pa.binary())],
-                names=["doc_id", "shingles"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            batch = batch.filter(pa.array(maybe_in(wanted.value, batch.column("key").to_numpy())))
+            for piece in slices(batch, "text"):
+                signature, doc, spare = signatures(*_joined_sets(piece.column("text")))
+                if len(signature):
+                    held.append((signature, piece.column("doc_id").to_numpy()[doc], spare))
+                    count += len(signature)
+                if count > FLUSH:
+                    yield blocks(held)
+                    held, count = [], 0
+        if held:
+            yield blocks(held)
+    return run
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        x, y = batch.column("x_shingles"), batch.column("y_shingles")
-        keep = []
-        for i in range(batch.num_rows):
-            p, q = (np.frombuffer(s[i].as_buffer(), np.uint64) for s in (x, y))
-            both = len(np.intersect1d(p, q, assume_unique=True))
-            keep.append(100 * both >= PERCENT * (len(p) + len(q) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _verified(docs: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets are similar. Sizes and sketches rule most others
-    out before the sets of the rest are compared."""
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "similar-documents")
-    side = lambda table, name, key: table.select(F.col("doc_id").alias(key), *(F.col(c).alias(f"{name}_{c}") for c in table.columns[1:]))
-    differ = F.expr("aggregate(zip_with(x_sketch, y_sketch, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)")
-    (
-        pairs.join(side(texts, "x", "a"), "a").join(side(texts, "y", "b"), "b")
-        .where(F.least("x_size", "y_size") * 100 >= F.greatest("x_size", "y_size") * PERCENT)
-        .where(differ * (100 + PERCENT) <= (F.col("x_size") + F.col("y_size")) * (100 - PERCENT))
-        .select("a", "b").distinct().write.parquet(f"{folder}/pairs")
-    )
-    # Read from files, the pairs have a known size by which Spark picks the joins.
-    near = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/pairs")
-    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "doc_id bigint, shingles binary").write.parquet(f"{folder}/sets")
-    sets = spark.read.schema("doc_id bigint, shingles binary").parquet(f"{folder}/sets")
+def _shared(table: pa.Table) -> pa.Table:
+    """The signatures of one part that several documents have, and those known to be."""
+    met, known = [], []
+    for row in table.to_pylist():
+        counts = np.frombuffer(row["counts"], np.int32)
+        signature = np.frombuffer(row["signatures"], np.uint64 if row["part"] < 0 else np.uint32).astype(np.uint64)
+        if row["part"] >= 0:
+            signature |= np.uint64(row["part"] << 32)
+        (known if row["part"] < 0 else met).append(
+            (signature, np.repeat(np.frombuffer(row["docs"], np.int64), counts), np.repeat(np.frombuffer(row["spares"], np.int32), counts)))
+    if met:
+        signature, doc, spare = (np.concatenate(x) for x in zip(*met))
+        order = np.argsort(signature, kind="stable")
+        order = order[_runs(signature[order])[1] > 1]
+        known.append((signature[order], doc[order], spare[order]))
+    signature, doc, spare = (np.concatenate(x) for x in zip(*known))
+    return pa.table({"bucket": signature.view(np.int64), "node": doc, "spare": spare})
+
+
+def _possible_partners(group: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """For every row of two blocks, the rows of other components that sizes and sketches
+    don't rule out."""
+    nodes, parts, blocks = (group.column(c).to_numpy() for c in ("node", "component", "block"))
+    sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), SKETCH_LONGS + 1)
+    sketch, sizes = sketch[:, :-1], sketch[:, -1].astype(np.int64)
+    i, j = (group.column(c)[0].as_py() for c in "ij")
+    for x in np.flatnonzero(blocks == i):
+        others = np.flatnonzero((blocks == j) & (parts != parts[x]) & ((nodes > nodes[x]) | (i != j))
+                                & (100 * np.minimum(sizes, sizes[x]) >= PERCENT * np.maximum(sizes, sizes[x])))
+        differ = np.bitwise_count(sketch[others] ^ sketch[x]).sum(axis=1, dtype=np.int64)
+        yield x, others[differ * (100 + PERCENT) <= (sizes[others] + sizes[x]) * (100 - PERCENT)]
+
+
+def _rarest(members: DataFrame) -> DataFrame:
+    """Of signatures (bucket, node, spare, component) shared across components, those in
+    which a document can meet a partner for the first time: all but its ``spare`` most common."""
+    apart = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
+    own = Window.partitionBy("node", "spare")
     return (
-        near.join(side(sets, "x", "a"), "a").join(side(sets, "y", "b"), "b")
-        .mapInArrow(_similar, "a bigint, b bigint").checkpoint()
+        members.join(apart.where("x <> y").select("bucket", "n"), "bucket")
+        .withColumn("left", F.count(F.lit(1)).over(own)).where("left > spare")
+        .withColumn("place", F.row_number().over(own.orderBy("n", "bucket"))).where("place <= left - spare")
+        .select(F.lit(0).alias("band"), "bucket", "node", "component").distinct()
     )
 
 
@@ -277,32 +240,41 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ``docs`` are ignored.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    folder = new_run_dir(spark, "similar-documents")
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = (
-        docs.mapInArrow(_signature_blocks(parts), "part int, docs binary, spares binary, counts binary, "
-                                               "signatures binary, found binary, texts binary")
-        .groupBy("part").applyInArrow(_met(parts), _FOUND).checkpoint()
-    )
-    pairs = found.where(F.col("kind") == _PAIR).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    texts = found.where(F.col("kind") == _COUNT).select(F.col("a").alias("doc_id"), F.col("b").alias("size"), "sketch")
-    links = _verified(docs, texts, pairs).union(found.where(F.col("kind") == _SAME).select("a", "b"))
-    linked = components(links)
-
-    groups = found.where(F.col("kind") == _MEMBER).select(F.col("a").alias("signature"), F.col("b").alias("node"), "spare").distinct()
-    short = groups.groupBy("node", "spare").count().where("count > spare").select("node").distinct()
-    apart = (
-        groups.join(short, "node").join(linked, "node", "left")
-        .select("signature", "node", F.coalesce("component", "node").alias("component")).distinct()
-        .withColumn("others", F.min("component").over(Window.partitionBy("signature")) != F.max("component").over(Window.partitionBy("signature")))
-        .where("others").drop("others").checkpoint()
-    )
-    if not apart.isEmpty():
-        x, y = (apart.select("signature", F.col("node").alias(n), F.col("component").alias(f"{n}_of")) for n in "ab")
-        more = x.join(y, "signature").where("a < b AND a_of <> b_of").select("a", "b").distinct()
-        linked = components(_verified(docs, texts, more).union(linked.select("node", "component")))
-    return texts.withColumnRenamed("size", "n_shingles").join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    docs.mapInArrow(_contents, "doc_id bigint, size bigint, c1 bigint, c2 bigint, sketch binary").write.parquet(f"{folder}/contents")
+    contents = spark.read.parquet(f"{folder}/contents")
+    # One document stands for all with the same set.
+    content = ["size", "c1", "c2"]
+    firsts = contents.where("size > 0 AND doc_id IS NOT NULL").groupBy(*content).agg(F.min("doc_id").alias("node"), F.max("doc_id").alias("last"))
+    firsts.write.parquet(f"{folder}/firsts")
+    firsts = spark.read.parquet(f"{folder}/firsts")
+    copies = contents.join(firsts.where("node < last"), content).where("doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
+
+    parts = max((firsts.agg(F.sum("size")).first()[0] or 0) // PART_SHINGLES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = spark.sparkContext.broadcast(key_filter(firsts.select(F.xxhash64("node"))))
+    docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(
+        _signature_blocks(parts, wanted), ", ".join(f"{n} {t}" for n, t in _BLOCK.items())
+    ).groupBy("key").applyInArrow(_shared, "bucket bigint, node bigint, spare int").write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+
+    # Rows that share an id may differ in size; this one only sets the number of blocks.
+    sizes = firsts.groupBy("node").agg(F.max("size").alias("size"))
+    least = shared.groupBy("bucket").agg(F.min("node").alias("a"))
+    met = shared.join(least, "bucket").where("node <> a").groupBy("node", "a").agg(F.count(F.lit(1)).alias("times"))
+    nearest = met.groupBy("node").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")).join(sizes, "node").select(
+        "a", F.col("node").alias("b"), "size")
+    links = confirmed_links(docs, nearest, f"{folder}/nearest", SHINGLE_WORDS, PERCENT)
+    found = components(links)
+
+    texts = contents.where("size > 0").select(F.col("doc_id").alias("node"), "sketch").distinct()
+    members = shared.join(found, "node", "left").select("bucket", "node", "spare", F.coalesce("component", "node").alias("component"))
+    _rarest(members).join(sizes, "node").write.parquet(f"{folder}/rarest")
+    more = links_across_groups(docs, spark.read.parquet(f"{folder}/rarest"), texts, f"{folder}/across",
+                               _possible_partners, SHINGLE_WORDS, PERCENT)
+
+    found = components(copies.unionByName(links).unionByName(more)).withColumnRenamed("node", "doc_id")
+    return contents.select("doc_id", F.col("size").alias("n_shingles")).join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 import re
 from itertools import combinations
 
@@ -36,11 +37,8 @@ def test_rules_take_the_longest_match(spark):
     assert url_rules.judged_urls(pages.limit(0), rules).count() == 0
 
 
-def test_components_equal_all_pairs(spark):
-    texts = [None, "", "a b", "A b", "b a", "one two three four five", LONG, LONG + " end"]
-    for n in (8, 20, 60, 200):
-        base = WORDS[:n]
-        texts += [" ".join(base[:k] + ["new"] + base[k + 1:]) for k in range(0, n, max(n // 12, 1))]
+def all_pairs_components(texts):
+    """The shingle set of each text, and its component by comparing all pairs."""
     sets = []
     for text in texts:
         w = words_of(text)
@@ -50,6 +48,30 @@ def test_components_equal_all_pairs(spark):
         if sets[i] and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
             a, b = sorted((root[i], root[j]))
             root = [a if r == b else r for r in root]
+    return sets, root
+
+
+def test_texts_on_one_template_are_told_apart(spark):
+    dice = random.Random(5)
+    texts = []
+    for size, changes in ((66, 1), (100, 2), (200, 3), (300, 5), (390, 6)):
+        for _ in range(40):
+            own = WORDS[:size]
+            for place in dice.sample(range(size), changes):
+                own[place] = f"own{dice.randrange(10**6)}"
+            texts.append(" ".join(own))
+    sets, root = all_pairs_components(texts)
+    assert 5 < len(set(root)) < len(root) - 5
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(texts_frame(spark, texts)).collect()}
+    assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+
+
+def test_components_equal_all_pairs(spark):
+    texts = [None, "", "a b", "A b", "b a", "one two three four five", LONG, LONG + " end"]
+    for n in (8, 20, 60, 200):
+        base = WORDS[:n]
+        texts += [" ".join(base[:k] + ["new"] + base[k + 1:]) for k in range(0, n, max(n // 12, 1))]
+    sets, root = all_pairs_components(texts)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(texts_frame(spark, texts)).collect()}
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 

@@ -102,7 +102,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "size", "c1", "c2", "sketch", "bands"])
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
     """Runs of rows with equal keys, from sorted rows; a run may span batches."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -120,7 +120,7 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.R
         yield pa.concat_batches(held)
 
 
-def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
+def pair_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
     a, b = np.array(found, np.int64).reshape(-1, 2).T
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
@@ -138,17 +138,15 @@ def _likely_partners(group: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield x, others[(same.sum(axis=(1, 2)) >= LIKELY) & (same.all(axis=2).argmax(axis=1) == band)]
 
 
-def _likely_members(partners: Callable) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows that look similar to another one of their two blocks."""
-        for group in _groups(batches, ["bucket", "i", "j"]):
-            likely = np.zeros(group.num_rows, bool)
-            for x, near in partners(group):
-                likely[near] = True
-                likely[x] |= len(near) > 0
-            if likely.any():
-                yield group.filter(pa.array(likely))
-    return run
+def _likely_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that look similar to another one of their two blocks."""
+    for group in sorted_groups(batches, ["bucket", "i", "j"]):
+        likely = np.zeros(group.num_rows, bool)
+        for x, near in _likely_partners(group):
+            likely[near] = True
+            likely[x] |= len(near) > 0
+        if likely.any():
+            yield group.filter(pa.array(likely))
 
 
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -156,33 +154,31 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(x) + len(y) - both)
 
 
-def _joining_links(partners: Callable, percent: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Links between different components of two blocks, found on the full sets.
-        Components that a link has joined are not compared again."""
-        for group in _groups(batches, ["bucket", "i", "j"]):
-            nodes, sets = group.column("node").to_numpy(), [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("shingles")]
-            joined, found = group.column("component").to_numpy().copy(), []
-            for x, near in partners(group):
-                for y in near:
-                    if joined[x] != joined[y] and _similar(sets[x], sets[y], percent):
-                        found.append((nodes[x], nodes[y]))
-                        joined[joined == joined[y]] = joined[x]
-            if found:
-                yield _pairs(found)
-    return run
+def _joining_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between different components of two blocks, found on the full sets.
+    Components that a link has joined are not compared again."""
+    for group in sorted_groups(batches, ["bucket", "i", "j"]):
+        nodes, sets = group.column("node").to_numpy(), [np.frombuffer(s.as_buffer(), np.uint64) for s in group.column("shingles")]
+        joined, found = group.column("component").to_numpy().copy(), []
+        for x, near in _likely_partners(group):
+            for y in near:
+                if joined[x] != joined[y] and _similar(sets[x], sets[y], PERCENT):
+                    found.append((nodes[x], nodes[y]))
+                    joined[joined == joined[y]] = joined[x]
+        if found:
+            yield pair_batch(found)
 
 
 def _confirmed(percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links of a document with its partners; its own set comes with them."""
-        for group in _groups(batches, ["a", "part"]):
+        for group in sorted_groups(batches, ["a", "part"]):
             own = group.column("a")[0].as_py()
             rows = [(b, np.frombuffer(s.as_buffer(), np.uint64)) for b, s in zip(group.column("b").to_pylist(), group.column("shingles"))]
             centres = [s for b, s in rows if b == own]
             found = [(own, b) for b, s in rows if b != own and any(_similar(c, s, percent) for c in centres)]
             if found:
-                yield _pairs(found)
+                yield pair_batch(found)
     return run
 
 
@@ -227,21 +223,28 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, folder: str, words: int =
     return spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links")
 
 
-def links_across_groups(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, folder: str, partners: Callable = _likely_partners,
-                        words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Links between documents that share a bucket (band, bucket, node, size, component) but
-    not their component. A large bucket is cut into blocks, and every two blocks meet in a
-    group of their own, where ``partners`` picks the rows to compare by their sketches."""
-    spark = docs.sparkSession
+def _dealt(rows: DataFrame) -> DataFrame:
+    return rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+
+
+def in_blocks(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The documents of buckets that hold several components, with their sketches. A large bucket
+    is cut into blocks, and every two blocks (i, j) meet in a group of their own."""
     apart = buckets.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), _blocks().alias("blocks"))
     cells = buckets.join(apart.where("x <> y").select("bucket", "blocks"), "bucket").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     cells = cells.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "band", "block", "node", "size", "component")
-    in_cells = lambda rows: rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
-    rows = cells.join(sketches.select("node", "sketch"), "node")
-    in_cells(rows).mapInArrow(_likely_members(partners), rows.schema).write.parquet(f"{folder}/members")
-    rows = with_sets(docs, spark.read.parquet(f"{folder}/members"), f"{folder}/sets", words)
-    in_cells(rows).mapInArrow(_joining_links(partners, percent), "a bigint, b bigint").write.parquet(f"{folder}/links")
+    return _dealt(cells.join(sketches.select("node", "sketch"), "node"))
+
+
+def links_across_groups(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, folder: str) -> DataFrame:
+    """Links between documents that share a bucket (band, bucket, node, size, component) but
+    not their component."""
+    spark = docs.sparkSession
+    rows = in_blocks(buckets, sketches)
+    rows.mapInArrow(_likely_members, rows.schema).write.parquet(f"{folder}/members")
+    rows = with_sets(docs, spark.read.parquet(f"{folder}/members"), f"{folder}/sets", SHINGLE_WORDS)
+    _dealt(rows).mapInArrow(_joining_links, "a bigint, b bigint").write.parquet(f"{folder}/links")
     return spark.read.schema("a bigint, b bigint").parquet(f"{folder}/links")
 
 

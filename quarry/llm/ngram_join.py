@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import components
 from quarry.llm.key_filter import key_filter, maybe_in
-from quarry.llm.near_duplicates import confirmed_links, links_across_groups, shingle_sets
+from quarry.llm.near_duplicates import confirmed_links, in_blocks, pair_batch, shingle_sets, sorted_groups
 from quarry.llm.words import mixed, slices
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
@@ -202,33 +202,53 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"bucket": signature.view(np.int64), "node": doc, "spare": spare})
 
 
-def _possible_partners(group: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """For every row of two blocks, the rows of other components that sizes and sketches
-    don't rule out."""
-    nodes, parts, blocks = (group.column(c).to_numpy() for c in ("node", "component", "block"))
-    sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), SKETCH_LONGS + 1)
-    sketch, sizes = sketch[:, :-1], sketch[:, -1].astype(np.int64)
-    i, j = (group.column(c)[0].as_py() for c in "ij")
-    for x in np.flatnonzero(blocks == i):
-        others = np.flatnonzero((blocks == j) & (parts != parts[x]) & ((nodes > nodes[x]) | (i != j))
-                                & (100 * np.minimum(sizes, sizes[x]) >= PERCENT * np.maximum(sizes, sizes[x])))
-        differ = np.bitwise_count(sketch[others] ^ sketch[x]).sum(axis=1, dtype=np.int64)
-        yield x, others[differ * (100 + PERCENT) <= (sizes[others] + sizes[x]) * (100 - PERCENT)]
+def _may_be_similar(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether sketches with their sizes leave it open that the sets are similar."""
+    small, large = (f(x[..., -1], y[..., -1]).astype(np.int64) for f in (np.minimum, np.maximum))
+    differ = np.bitwise_count(x[..., :-1] ^ y[..., :-1]).sum(axis=-1, dtype=np.int64)
+    return (100 * small >= PERCENT * large) & (differ * (100 + PERCENT) <= (small + large) * (100 - PERCENT))
+
+
+def _possible_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of different components in two blocks that sizes and sketches don't rule out."""
+    for group in sorted_groups(batches, ["bucket", "i", "j"]):
+        nodes, parts, blocks = (group.column(c).to_numpy() for c in ("node", "component", "block"))
+        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), SKETCH_LONGS + 1)
+        i, j = (group.column(c)[0].as_py() for c in "ij")
+        for x in np.flatnonzero(blocks == i):
+            others = np.flatnonzero((blocks == j) & (parts != parts[x]) & ((nodes > nodes[x]) | (i != j)))
+            near = nodes[others[_may_be_similar(sketch[others], sketch[x])]]
+            if len(near):
+                yield pair_batch([(min(nodes[x], y), max(nodes[x], y)) for y in near])
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b, their sketches x, y) that sizes and sketches don't rule out."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, SKETCH_LONGS + 1) for c in "xy")
+        yield batch.select(["a", "b"]).filter(pa.array(_may_be_similar(x, y)))
 
 
 def _rarest(members: DataFrame) -> DataFrame:
-    """Of signatures (bucket, node, spare, component) shared across components, those in
-    which a document can meet a partner for the first time: all but its ``spare`` most common."""
-    apart = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
+    """Of signatures (bucket, node, spare, component) shared across components, those in which a
+    document can meet a partner for the first time: all but its ``spare`` most common."""
+    groups = members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
     own = Window.partitionBy("node", "spare")
     return (
-        members.join(apart.where("x <> y").select("bucket", "n"), "bucket")
+        members.join(groups.where("x <> y").select("bucket", "n"), "bucket")
         .withColumn("left", F.count(F.lit(1)).over(own)).where("left > spare")
         .withColumn("place", F.row_number().over(own.orderBy("n", "bucket"))).where("place <= left - spare")
         .select(F.lit(0).alias("band"), "bucket", "node", "component").distinct()
     )
 
 
+def _nearest(shared: DataFrame) -> DataFrame:
+    """(a, b): for each document b the one it meets most often among the smallest of its signatures."""
+    least = shared.groupBy("bucket").agg(F.min("node").alias("a"))
+    met = shared.join(least, "bucket").where("node <> a").groupBy("node", "a").agg(F.count(F.lit(1)).alias("times"))
+    return met.groupBy("node").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")).select("a", F.col("node").alias("b"))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -260,20 +280,27 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     # Rows that share an id may differ in size; this one only sets the number of blocks.
     sizes = firsts.groupBy("node").agg(F.max("size").alias("size"))
-    least = shared.groupBy("bucket").agg(F.min("node").alias("a"))
-    met = shared.join(least, "bucket").where("node <> a").groupBy("node", "a").agg(F.count(F.lit(1)).alias("times"))
-    nearest = met.groupBy("node").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")).join(sizes, "node").select(
-        "a", F.col("node").alias("b"), "size")
-    links = confirmed_links(docs, nearest, f"{folder}/nearest", SHINGLE_WORDS, PERCENT)
-    found = components(links)
+    sketched = contents.where("size > 0").select(F.col("doc_id").alias("node"), "sketch").distinct()
 
-    texts = contents.where("size > 0").select(F.col("doc_id").alias("node"), "sketch").distinct()
-    members = shared.join(found, "node", "left").select("bucket", "node", "spare", F.coalesce("component", "node").alias("component"))
-    _rarest(members).join(sizes, "node").write.parquet(f"{folder}/rarest")
-    more = links_across_groups(docs, spark.read.parquet(f"{folder}/rarest"), texts, f"{folder}/across",
-                               _possible_partners, SHINGLE_WORDS, PERCENT)
+    def confirmed(pairs: DataFrame, step: str) -> DataFrame:
+        return confirmed_links(docs, pairs.join(sizes.withColumnRenamed("node", "b"), "b").select("a", "b", "size"), f"{folder}/{step}", SHINGLE_WORDS, PERCENT)
+
+    _nearest(shared).join(sketched.toDF("a", "x"), "a").join(sketched.toDF("b", "y"), "b").mapInArrow(
+        _possible, "a bigint, b bigint").distinct().write.parquet(f"{folder}/near")
+    links = confirmed(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/near"), "nearest")
+    found = components(links)
+    _rarest(shared.join(found, "node", "left").select("bucket", "node", "spare", F.coalesce("component", "node").alias("component"))).join(
+        sizes, "node").write.parquet(f"{folder}/rarest")
+    in_blocks(spark.read.parquet(f"{folder}/rarest"), sketched).mapInArrow(_possible_pairs, "a bigint, b bigint").distinct().write.parquet(f"{folder}/pairs")
+    pairs = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/pairs")
+    # One partner for each document first; then only pairs that would still join groups.
+    links = links.unionByName(confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), "first"))
+    found = components(links)
+    group = lambda n: F.coalesce(f"{n}_of", n)
+    rest = pairs.join(found.toDF("a", "a_of"), "a", "left").join(found.toDF("b", "b_of"), "b", "left").where(group("a") != group("b"))
+    links = links.unionByName(confirmed(rest.select("a", "b"), "rest"))
 
-    found = components(copies.unionByName(links).unionByName(more)).withColumnRenamed("node", "doc_id")
+    found = components(copies.unionByName(links)).withColumnRenamed("node", "doc_id")
     return contents.select("doc_id", F.col("size").alias("n_shingles")).join(found, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

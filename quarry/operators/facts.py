@@ -14,9 +14,10 @@ DEFAULT_PAYMENT_STATUS = "completed"
 FACT_COLUMNS = ["user_id", "course_id", "package_id", "order_date", "amount", "payment_status"]
 
 
-def named_facts(accepted: DataFrame) -> DataFrame:
+def named_facts(accepted: DataFrame, *more: F.Column) -> DataFrame:
     """Accepted lines as facts keyed by names: order_date, amount, the course
-    (name and first subject, both NULL unless both exist) and package_name."""
+    (name and first subject, both NULL unless both exist) and package_name, then
+    ``more`` columns of the line."""
     has_course = F.col("course_name").isNotNull() & F.col("first_subject").isNotNull()
     return accepted.select(
         F.col("order_day").alias("order_date"),
@@ -24,6 +25,7 @@ def named_facts(accepted: DataFrame) -> DataFrame:
         F.when(has_course, F.col("course_name")).alias("course_name"),
         F.when(has_course, F.col("first_subject")).alias("subject_name"),
         F.col("duration").alias("package_name"),
+        *more,
     )
 
 

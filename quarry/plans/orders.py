@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import cleaning as C
 from quarry.functions.timeparts import month_label, month_start, utc_date
+from quarry.operators import business as B
 from quarry.operators import dimensions as D
 from quarry.operators import facts as FX
 from quarry.operators import reports as R
@@ -216,6 +217,13 @@ def monthly_course_sales(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF)
     return R.monthly_course_sales(_facts(spark, data_dir, as_of))
 
 
+def monthly_business_metrics(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF) -> DataFrame:
+    """Orders, revenue and refunds per month: in total and by sales channel, subject
+    and package, each beside the month before."""
+    channel = B.sales_channel(F.col("source")).alias("channel")
+    return B.monthly_business_metrics(FX.named_facts(S.accepted_lines(_cleaned(spark, data_dir, as_of)), channel))
+
+
 def month_buckets(spark: SparkSession, data_dir: str, as_of=ORDER_AS_OF) -> DataFrame:
     """Each distinct fact date with its month and yyyy-MM label."""
     d = F.col("order_date")

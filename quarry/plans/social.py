@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.timeparts import month_label, utc_date
-from quarry.operators import growth
+from quarry.operators import gaps, growth
 from quarry.operators import social as SO
 from quarry.session import new_run_dir
 from quarry.sources.tables import overwrite_partitions, read_table, table_exists, write_table
@@ -23,6 +23,9 @@ from quarry.sources.topic import publish_messages, read_topic
 COLLECTION_AS_OF = "2026-02-15T00:00:00"
 REPLAY_FIRST_RUN = "2026-02-10T01:00:00"
 REPLAY_LAST_RUN = "2026-02-15T00:00:00"
+#: The period in which every tracked account is collected hourly.
+TRACKED_FROM = dt.datetime(2026, 2, 10, tzinfo=dt.timezone.utc)
+TRACKED_UNTIL = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
 
 
 def _t(spark, data_dir, name):
@@ -137,6 +140,11 @@ def creator_daily_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.creator_daily_growth(_t(spark, data_dir, "profile_payloads"), _t(spark, data_dir, "video_payloads"))
 
 
+def collection_gaps(spark: SparkSession, data_dir: str, start=TRACKED_FROM, end=TRACKED_UNTIL) -> DataFrame:
+    """When tracked accounts missed their hourly collection, and for how long."""
+    return gaps.collection_gaps(resolve_handles(spark, data_dir), _t(spark, data_dir, "profile_payloads"), start, end)
+
+
 def engagement_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return SO.scored_videos(_t(spark, data_dir, "video_snapshot")).select("id", "engagement_score")
 

@@ -120,7 +120,7 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield pa.concat_batches(held)
 
 
-def pair_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
+def pair_batch(found: list[tuple[int, int]] | np.ndarray) -> pa.RecordBatch:
     a, b = np.array(found, np.int64).reshape(-1, 2).T
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import components
 from quarry.llm.key_filter import key_filter, maybe_in
-from quarry.llm.near_duplicates import confirmed_links, in_blocks, pair_batch, shingle_sets, sorted_groups
+from quarry.llm.near_duplicates import confirmed_links, in_blocks, pair_batch, shingle_sets
 from quarry.llm.words import mixed, slices
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
@@ -209,17 +209,47 @@ def _may_be_similar(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return (100 * small >= PERCENT * large) & (differ * (100 + PERCENT) <= (small + large) * (100 - PERCENT))
 
 
+def _starts(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
+    """Where each run of rows with equal keys begins."""
+    columns = [rows.column(k).to_numpy() for k in keys]
+    return np.append(0, np.flatnonzero(np.logical_or.reduce([c[1:] != c[:-1] for c in columns])) + 1)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows again, in batches that never cut a run of equal keys."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.concat_batches([*held, batch])
+            last = int(_starts(rows, keys)[-1])
+            if last:
+                yield rows.slice(0, last)
+            held = [rows.slice(last)]
+    yield from held
+
+
 def _possible_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of different components in two blocks that sizes and sketches don't rule out."""
-    for group in sorted_groups(batches, ["bucket", "i", "j"]):
-        nodes, parts, blocks = (group.column(c).to_numpy() for c in ("node", "component", "block"))
-        sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), SKETCH_LONGS + 1)
-        i, j = (group.column(c)[0].as_py() for c in "ij")
-        for x in np.flatnonzero(blocks == i):
-            others = np.flatnonzero((blocks == j) & (parts != parts[x]) & ((nodes > nodes[x]) | (i != j)))
-            near = nodes[others[_may_be_similar(sketch[others], sketch[x])]]
-            if len(near):
-                yield pair_batch([(min(nodes[x], y), max(nodes[x], y)) for y in near])
+    """The pairs of different components in two blocks that sizes and sketches don't rule
+    out. All groups of a batch are compared at once: each row with the next one of its
+    group, then with the one after that, and so on."""
+    keys = ["bucket", "i", "j"]
+    for rows in _whole_groups(batches, keys):
+        nodes, parts, blocks = (rows.column(c).to_numpy() for c in ("node", "component", "block"))
+        one_block = rows.column("i").to_numpy() == rows.column("j").to_numpy()
+        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(nodes), SKETCH_LONGS + 1)
+        ends = np.append(_starts(rows, keys)[1:], len(nodes))
+        following = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(nodes)) - 1
+        x, step = np.flatnonzero(following), 1
+        while len(x):
+            y = x + step
+            meet = (parts[x] != parts[y]) & (one_block[x] | (blocks[x] != blocks[y]))
+            a, b = x[meet], y[meet]
+            near = _may_be_similar(sketch[a], sketch[b])
+            a, b = nodes[a[near]], nodes[b[near]]
+            if len(a):
+                yield pair_batch(np.column_stack([np.minimum(a, b), np.maximum(a, b)]))
+            step += 1
+            x = x[following[x] >= step]
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkAttributeError
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +18,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
-        except Exception:
+        except PySparkAttributeError:  # a Spark Connect client has no context
             root = None
     if not root:
         raise RuntimeError(
@@ -27,13 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() write under the configured shared folder."""
+    """Make DataFrame.checkpoint() write under the configured shared folder. A folder
+    that can't be used is an error."""
     root = checkpoint_root(spark)
     try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+        context = spark.sparkContext
+    except PySparkAttributeError:  # a Spark Connect client; its server has the setting
+        return root
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 

@@ -86,6 +86,16 @@ def test_top_packages_by_subject(spark, cleaned):
         "subject_name", "package_name", "order_count"))
 
 
+def test_package_join_is_dealt_over_tasks(spark):
+    day = dt.date(2026, 1, 1)
+    facts = spark.createDataFrame([(day, Decimal(i), "3m") for i in range(60)] + [(day, Decimal(1), None), (day, Decimal(1), "9m")],
+                                  "order_date date, amount decimal(10,2), package_name string").coalesce(1)
+    links = spark.createDataFrame([("3m", f"c{i}", "Math") for i in range(3)], "package_name string, course_name string, subject_name string").coalesce(1)
+    joined = R.package_bridge_join(facts, links)
+    assert rows_of(joined.select("amount", "course_name")) == sorted((Decimal(i), f"c{k}") for i in range(60) for k in range(3))
+    assert joined.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_dimensions_and_ids(spark, cleaned):
     known_s = spark.createDataFrame([(7, "Physics")], EMPTY_SUBJECTS)
     known_c = spark.createDataFrame([(40, "Intensive", 7)], EMPTY_COURSES)

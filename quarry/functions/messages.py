@@ -8,6 +8,8 @@ Whatever is missing, NULL or of another type reads as NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,29 +41,37 @@ def encode_value(kind: str, data: Column) -> Column:
     return F.to_json(F.struct(F.lit(kind).alias("type"), data.alias("data")), ENCODE_OPTIONS)
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often ``then`` names it."""
+    return F.get(F.transform(F.array(value), then), 0)
+
+
 def iso_time(text: Column) -> Column:
     """The instant of an ISO-8601 text, read as UTC unless it names a zone."""
-    whole = (
-        F.when(text.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), text)
-        .when(text.rlike(r"[T ]\d{2}:\d{2}$"), F.concat(text, F.lit(":00Z")))
-        .otherwise(F.concat(text, F.lit("Z")))
-    )
-    return F.when(text.rlike(ISO_TIME), whole.try_cast("timestamp"))
+    def instant(text: Column) -> Column:
+        whole = (
+            F.when(text.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), text)
+            .when(text.rlike(r"[T ]\d{2}:\d{2}$"), F.concat(text, F.lit(":00Z")))
+            .otherwise(F.concat(text, F.lit("Z")))
+        )
+        return F.when(text.rlike(ISO_TIME), whole.try_cast("timestamp"))
+
+    return _once(text, instant)
 
 
 def parsed_message(value: Column) -> Column:
     """UTF-8 JSON bytes or text as a variant; NULL when it is not exactly one JSON value."""
-    inside = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_MARK}"]')))
-    return F.when(F.try_variant_get(inside, "$[1]", "string") == END_MARK, F.try_variant_get(inside, "$[0]", "variant"))
+    return _once(
+        F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(f',"{END_MARK}"]'))),
+        lambda inside: F.when(F.try_variant_get(inside, "$[1]", "string") == END_MARK, F.try_variant_get(inside, "$[0]", "variant")))
 
 
 def message_field(message: Column, path: str, kind: str = "string") -> Column:
     """One field of a parsed message, NULL unless it has the JSON type of ``kind``."""
-    found = F.schema_of_variant(F.try_variant_get(message, path, "variant"))
-    if kind == "bigint":
-        return F.when(found == "BIGINT", F.try_variant_get(message, path, "bigint"))
-    text = F.when(found == "STRING", F.try_variant_get(message, path, "string"))
-    return iso_time(text) if kind == "timestamp" else text
+    json_type, read_as = ("BIGINT", "bigint") if kind == "bigint" else ("STRING", "string")
+    found = _once(F.try_variant_get(message, path, "variant"),
+                  lambda v: F.when(F.schema_of_variant(v) == json_type, F.try_variant_get(v, "$", read_as)))
+    return iso_time(found) if kind == "timestamp" else found
 
 
 def message_data(message: Column, fields: str = VIDEO_FIELDS) -> list[Column]:

@@ -253,14 +253,17 @@ def encode_messages(users: DataFrame, videos: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message as partition, offset, msg_type and the nine video fields."""
-    m = messages.select("partition", "offset", M.parsed_message(F.col("value")).alias("m"))
+    m = messages.select("partition", "offset", F.explode(F.array(M.parsed_message(F.col("value")))).alias("m"))
     return m.select("partition", "offset", M.message_field(F.col("m"), "$.type").alias("msg_type"), *M.message_data(F.col("m")))
 
 
 def _routed(messages: DataFrame, kind: str, fields: str, keep: list[str] | None) -> DataFrame:
+    """Messages of one kind with their fields. Both steps generate rows, so a filter on
+    what they return doesn't parse a message or read its fields again."""
     keep = keep or []
-    m = messages.select(*keep, M.parsed_message(F.col("value")).alias("m"))
-    return m.where(M.message_field(F.col("m"), "$.type") == kind).select(*keep, *M.message_data(F.col("m"), fields))
+    m = messages.select(*keep, F.explode(F.array(M.parsed_message(F.col("value")))).alias("m"))
+    ours = m.where(M.message_field(F.col("m"), "$.type") == kind)
+    return ours.select(*keep, F.inline(F.array(F.struct(*M.message_data(F.col("m"), fields)))))
 
 
 def route_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -44,9 +44,10 @@ def latest_per_hour(rows: DataFrame) -> DataFrame:
 
 def upsert_hourly(batch: DataFrame, batch_id: int, table: str) -> None:
     spark = batch.sparkSession
-    fresh = latest_per_hour(batch)
+    fresh = latest_per_hour(batch).persist()
     months = [r["month"] for r in fresh.select("month").distinct().collect()]
     if not months:
+        fresh.unpersist()
         return
     merged = fresh
     if table_exists(spark, table):
@@ -55,12 +56,14 @@ def upsert_hourly(batch: DataFrame, batch_id: int, table: str) -> None:
     # The merge reads the partitions it replaces, so it is staged first.
     staged = f"{table}_staging/batch={batch_id}"
     write_table(merged, staged)
+    fresh.unpersist()
     overwrite_partitions(spark.read.parquet(staged), table, ["month"], sort_within=["video_id", "hour"])
 
 
 def hourly_metrics_query(records: DataFrame, table: str, checkpoint: str) -> None:
-    writer = metric_rows(records).writeStream.foreachBatch(lambda df, bid: upsert_hourly(df, bid, table))
-    run_to_end(writer, checkpoint)
+    # Few large files are read by few tasks; the messages are dealt out before they are parsed.
+    each = lambda df, bid: upsert_hourly(metric_rows(df.hint("rebalance")), bid, table)
+    run_to_end(records.writeStream.foreachBatch(each), checkpoint)
 
 
 def read_hourly_metrics(spark, table: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import messages as M
 from quarry.operators import social as SO
+from quarry.streaming.metrics import metric_rows
 
 GOOD = {"type": "video_data", "data": {"id": "7", "user_id": "u", "caption": "c", "view_count": 5,
                                        "collected_at": "2026-02-10T01:02:03.5"}}
@@ -63,3 +64,9 @@ def test_times_without_zone_are_utc(spark, text, expected, zone):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     wanted = dt.datetime.fromisoformat(expected).replace(tzinfo=dt.timezone.utc)
     assert micros == int(wanted.timestamp()) * 1_000_000 + wanted.microsecond
+
+
+@pytest.mark.parametrize("rows", [metric_rows, lambda m: SO.creator_engagement_windows(SO.route_messages(m, keep=["partition", "offset"]))])
+def test_filters_do_not_parse_a_message_again(spark, capsys, rows):
+    rows(spark.range(1).selectExpr("string(id) AS value", "0 AS partition", "id AS offset")).explain()
+    assert capsys.readouterr().out.count("parseJson(") == 1

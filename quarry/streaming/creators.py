@@ -7,7 +7,8 @@
   newest message per id. ``creator_scoreboard`` puts them together.
 
 Both keep the newest message by its own time, then by its place in the topic.
-So neither the order of arrival nor a replayed batch changes a result.
+So neither the order of arrival nor a replayed batch changes a result. Few large
+files are read by few tasks, so messages are dealt out before they are parsed.
 """
 
 from __future__ import annotations
@@ -68,12 +69,15 @@ def upsert_newest(rows: DataFrame, table: str, batch_id: int, time: str, partiti
     then place in the topic). Only the partitions of the batch's ids are rewritten."""
     keyed = rows.where("id IS NOT NULL").withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(partitions)).cast("int"))
     newest = lambda df: SO.newest_rows(df, ["bucket", "id"], [time, *PLACE])
-    replace_partitions(newest(keyed), table, "bucket", f"{table}_staging/batch={batch_id}",
+    fresh = newest(keyed).persist()
+    replace_partitions(fresh, table, "bucket", f"{table}_staging/batch={batch_id}",
                        lambda stored, fresh: newest(stored.unionByName(fresh)))
+    fresh.unpersist()
 
 
 def update_creators(messages: DataFrame, batch_id: int, users: str, videos: str) -> None:
     """Bring the users and videos tables up to date with a batch of topic records."""
+    messages = messages.hint("rebalance")
     upsert_newest(SO.route_user_messages(messages, keep=PLACE), users, batch_id, "updated_at")
     owned = SO.route_messages(messages, keep=PLACE).where("user_id IS NOT NULL")
     upsert_newest(owned, videos, batch_id, "collected_at")

@@ -61,6 +61,21 @@ def test_late_message_rewrites_only_its_hour(spark):
     assert files() == before and {r.views for r in creators.read_windows(spark, f"{run}/windows").collect()} == {21, 30}
 
 
+def test_batch_is_read_once_for_each_table(spark):
+    run, read = new_run_dir(spark, "once"), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    records = lambda batch: spark.createDataFrame(BATCHES[batch], RECORD).mapInPandas(counted, RECORD)
+    creators.update_creators(records(0), 0, f"{run}/users", f"{run}/videos")
+    before = read.value
+    creators.update_creators(records(1), 1, f"{run}/users", f"{run}/videos")
+    assert read.value - before == 2 * len(BATCHES[1])
+
+
 def test_stream_stops_after_its_limit_and_goes_on(spark):
     run, seen = new_run_dir(spark, "limit"), []
     for i in range(4):

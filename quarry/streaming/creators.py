@@ -40,7 +40,7 @@ def update_windows(messages: DataFrame, states: str, windows: str) -> None:
     """Add a batch of topic records to the video states, and rebuild the windows
     of its hours. Other hours are neither read nor written."""
     spark = messages.sparkSession
-    routed = SO.route_messages(messages, keep=PLACE).dropna(subset=["id", "user_id", "collected_at"])
+    routed = SO.route_messages(messages.hint("rebalance"), keep=PLACE).dropna(subset=["id", "user_id", "collected_at"])
     newest = SO.newest_rows(_with_hour(routed, "collected_at"), ["hour", "user_id", "id"], ["collected_at", *PLACE])
     newest = newest.select("user_id", "id", "collected_at", *PLACE, *COUNTERS, "hour").persist()
     # One label for each hour that the batch spans.

@@ -45,7 +45,7 @@ HANDED_ON = 8
 #: Segments beyond the pigeonhole bound, as a share of it.
 SPARE = 0.25
 #: Signatures gathered in a task before they are handed on.
-FLUSH = 1_000_000
+FLUSH = 400_000
 #: Shingles whose signatures are grouped in one piece.
 PART_SHINGLES = 2_000_000
 SKETCH_LONGS = 32
@@ -66,8 +66,10 @@ def sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     sketches differ in no more places than the sets do."""
     width = 64 * SKETCH_LONGS
     bit = (mixed(shingles, 7) >> np.uint64(32)).astype(np.int64) % width
-    odd = np.bincount(np.repeat(np.arange(len(sizes)), sizes) * width + bit, minlength=len(sizes) * width) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sizes), SKETCH_LONGS)
+    place, times = np.unique(np.repeat(np.arange(len(sizes)), sizes) * width + bit, return_counts=True)
+    odd = np.zeros(len(sizes) * width, bool)
+    odd[place[times & 1 == 1]] = True
+    return np.packbits(odd).view(np.int64).reshape(len(sizes), SKETCH_LONGS)
 
 
 def _joined_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,6 +155,7 @@ def _signature_blocks(parts: int, wanted) -> Callable:
     out evenly (part -1)."""
     def blocks(held: list[tuple]) -> pa.RecordBatch:
         signature, doc, spare = (np.concatenate(x) for x in zip(*held))
+        held.clear()
         signature = (signature >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | signature & np.uint64(2**32 - 1)
         order = np.lexsort((doc, signature))
         signature, doc, spare = signature[order], doc[order], spare[order]
@@ -173,11 +176,11 @@ def _signature_blocks(parts: int, wanted) -> Callable:
             for piece in slices(batch, "text"):
                 signature, doc, spare = signatures(*_joined_sets(piece.column("text")))
                 if len(signature):
-                    held.append((signature, piece.column("doc_id").to_numpy()[doc], spare))
+                    held.append((signature, piece.column("doc_id").to_numpy()[doc], spare.astype(np.int32)))
                     count += len(signature)
                 if count > FLUSH:
                     yield blocks(held)
-                    held, count = [], 0
+                    count = 0
         if held:
             yield blocks(held)
     return run
@@ -185,20 +188,23 @@ def _signature_blocks(parts: int, wanted) -> Callable:
 
 def _shared(table: pa.Table) -> pa.Table:
     """The signatures of one part that several documents have, and those known to be."""
-    met, known = [], []
-    for row in table.to_pylist():
-        counts = np.frombuffer(row["counts"], np.int32)
-        signature = np.frombuffer(row["signatures"], np.uint64 if row["part"] < 0 else np.uint32).astype(np.uint64)
-        if row["part"] >= 0:
-            signature |= np.uint64(row["part"] << 32)
-        (known if row["part"] < 0 else met).append(
-            (signature, np.repeat(np.frombuffer(row["docs"], np.int64), counts), np.repeat(np.frombuffer(row["spares"], np.int32), counts)))
-    if met:
-        signature, doc, spare = (np.concatenate(x) for x in zip(*met))
-        order = np.argsort(signature, kind="stable")
-        order = order[_runs(signature[order])[1] > 1]
-        known.append((signature[order], doc[order], spare[order]))
-    signature, doc, spare = (np.concatenate(x) for x in zip(*known))
+    parts = table.column("part").to_numpy()
+
+    def column(name: str, kind: type, rows: np.ndarray) -> np.ndarray:
+        return np.frombuffer(b"".join(v.as_buffer() for v in table.column(name).filter(pa.array(rows))), kind)
+
+    out = []
+    for rows, kind in ((parts < 0, np.uint64), (parts >= 0, np.uint32)):
+        signature, counts = column("signatures", kind, rows), column("counts", np.int32, rows)
+        order = np.arange(len(signature))
+        if kind is np.uint32:
+            # All rows of a key with a part have the same one.
+            order = np.argsort(signature, kind="stable")
+            order = order[_runs(signature[order])[1] > 1]
+            signature = signature[order].astype(np.uint64) | np.uint64(int(parts.max()) << 32 if rows.any() else 0)
+        entry = np.searchsorted(np.cumsum(counts), order, "right")
+        out.append((signature, column("docs", np.int64, rows)[entry], column("spares", np.int32, rows)[entry]))
+    signature, doc, spare = (np.concatenate(x) for x in zip(*out))
     return pa.table({"bucket": signature.view(np.int64), "node": doc, "spare": spare})
 
 
@@ -306,6 +312,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.xxhash64("doc_id").alias("key")).mapInArrow(
         _signature_blocks(parts, wanted), ", ".join(f"{n} {t}" for n, t in _BLOCK.items())
     ).groupBy("key").applyInArrow(_shared, "bucket bigint, node bigint, spare int").write.parquet(f"{folder}/shared")
+    wanted.destroy()
     shared = spark.read.parquet(f"{folder}/shared")
 
     # Rows that share an id may differ in size; this one only sets the number of blocks.
@@ -317,18 +324,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     _nearest(shared).join(sketched.toDF("a", "x"), "a").join(sketched.toDF("b", "y"), "b").mapInArrow(
         _possible, "a bigint, b bigint").distinct().write.parquet(f"{folder}/near")
-    links = confirmed(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/near"), "nearest")
-    found = components(links)
+    found = components(confirmed(spark.read.schema("a bigint, b bigint").parquet(f"{folder}/near"), "nearest"))
     _rarest(shared.join(found, "node", "left").select("bucket", "node", "spare", F.coalesce("component", "node").alias("component"))).join(
         sizes, "node").write.parquet(f"{folder}/rarest")
     in_blocks(spark.read.parquet(f"{folder}/rarest"), sketched).mapInArrow(_possible_pairs, "a bigint, b bigint").distinct().write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema("a bigint, b bigint").parquet(f"{folder}/pairs")
     # One partner for each document first; then only pairs that would still join groups.
-    links = links.unionByName(confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), "first"))
-    found = components(links)
+    joined = lambda found: found.select(F.col("component").alias("a"), F.col("node").alias("b"))
+    found = components(joined(found).unionByName(confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), "first")))
     group = lambda n: F.coalesce(f"{n}_of", n)
     rest = pairs.join(found.toDF("a", "a_of"), "a", "left").join(found.toDF("b", "b_of"), "b", "left").where(group("a") != group("b"))
-    links = links.unionByName(confirmed(rest.select("a", "b"), "rest"))
+    links = joined(found).unionByName(confirmed(rest.select("a", "b"), "rest"))
 
     found = components(copies.unionByName(links)).withColumnRenamed("node", "doc_id")
     return contents.select("doc_id", F.col("size").alias("n_shingles")).join(found, "doc_id", "left").select(

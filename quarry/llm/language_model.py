@@ -6,8 +6,8 @@ after number until one is missing gives its step back. The filter has room for e
 n-gram of the training texts. It goes to the workers in blocks, which they load one
 after another when there are several.
 
-Exact word counts, for the plain unigram score, never leave the workers: words
-meet their counts in parts, and each text adds up what the parts say.
+Exact word counts, for the plain unigram score, go out in the same blocks, so
+texts and their words are never shuffled.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from quarry.llm.words import mixed, slices, word_hashes
 from quarry.session import ensure_checkpoint_dir
 from quarry.sources.tables import read_table
 
-#: Size up to which parts of the filter are sent together; a larger part goes alone.
+#: Size up to which parts of the model are sent together; a larger part goes alone.
 BLOCK_BYTES = 2**26
 #: Tokens that a task holds while it loads one block after another.
 HELD_TOKENS = 8_000_000
@@ -78,57 +78,37 @@ def _summed(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[first], np.add.reduceat(counts, first)
 
 
-def text_key(words: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One hash for each token sequence."""
-    place = np.arange(len(words)) - np.repeat(at[:-1], np.diff(at))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(words + mixed(place.astype(np.uint64), 12), 13), dtype=np.uint64)])
-    return (total[at[1:]] - total[at[:-1]]).view(np.int64)
+def _ordered(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """A number for each hash, no two alike, that ascends part by part and within a part."""
+    return hashes % np.uint64(parts) * np.uint64(2**48 // parts + 1) + hashes // np.uint64(parts)
 
 
 def _count_blocks(parts: int):
-    """For each part of the hash space: the words of each text, and the counted bigrams."""
+    """The counted words and bigrams of the texts, for each part of the hash space."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, pairs, count, rows_before = [], [], 0, 0
+        singles, pairs, count = [], [], 0
 
         def blocks() -> pa.RecordBatch:
-            row, key, learned, entry = (np.concatenate(x) for x in zip(*held))
-            bigram = _counted(np.concatenate(pairs))
-            rows = []
-            part, pair_part = ((x & _HASH).astype(np.int64) % parts for x in (entry, bigram))
-            order, pair_order = np.lexsort((row, part)), np.argsort(pair_part, kind="stable")
-            cuts, pair_cuts = (np.searchsorted(x, np.arange(parts + 1)) for x in (part[order], pair_part[pair_order]))
-            for p in range(parts):
-                at = order[cuts[p]: cuts[p + 1]]
-                first = np.flatnonzero(np.append(True, row[at][1:] != row[at][:-1])[: len(at)])
-                rows.append((p, key[at][first].tobytes(), learned[at][first].tobytes(),
-                             np.diff(np.append(first, len(at))).astype(np.int32).tobytes(), entry[at].tobytes(),
-                             bigram[pair_order[pair_cuts[p]: pair_cuts[p + 1]]].tobytes()))
-            types = [pa.int32()] + [pa.binary()] * 5
-            return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
-                                              names=["part", "keys", "learned", "sizes", "words", "bigrams"])
+            columns = [pa.array(range(parts), pa.int32())]
+            for held in (singles, pairs):
+                grams = _counted(np.concatenate(held))
+                held.clear()
+                part = (grams & _HASH).astype(np.int64) % parts
+                order = np.argsort(part, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                columns.append(pa.array([grams[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()))
+            return pa.RecordBatch.from_arrays(columns, names=["part", "words", "bigrams"])
 
         for batch in batches:
             for piece in slices(batch, "text"):
                 words, at = tokens(piece.column("text"))
-                owner = np.repeat(np.arange(piece.num_rows), np.diff(at))
-                order = np.lexsort((words, owner))
-                own, sorted_words = owner[order], words[order]
-                first = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (sorted_words[1:] != sorted_words[:-1])))
-                counts = np.diff(np.append(first, len(words)))
-                own, distinct = own[first], sorted_words[first]
-                while len(distinct):
-                    learned = piece.column("learned").to_numpy(zero_copy_only=False).astype(np.int8)
-                    entry = np.minimum(counts, 65_535).astype(np.uint64) << np.uint64(48) | distinct
-                    held.append((own + rows_before, text_key(words, at)[own], learned[own], entry))
-                    more = counts > 65_535
-                    own, distinct, counts = own[more], distinct[more], counts[more] - 65_535
-                pairs.append(_bigrams(words, at)[learned[owner] == 1])
+                singles.append(words)
+                pairs.append(_bigrams(words, at))
                 count += len(words)
-                rows_before += piece.num_rows
                 if count > FLUSH:
                     yield blocks()
-                    held, pairs, count = [], [], 0
-        if held:
+                    count = 0
+        if count:
             yield blocks()
     return run
 
@@ -147,44 +127,38 @@ def _bits(hashes: np.ndarray, number: np.ndarray, size: np.ndarray | int) -> Ite
         yield ((h + np.uint64(k) * step) % np.asarray(size, np.uint64)).astype(np.int64)
 
 
-def _part_model(table: pa.Table) -> pa.Table:
-    """Unigram sums of the texts in one part, and the part's share of the filter."""
-    read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-    keys, learned, sizes, words = read("keys", np.int64), read("learned", np.int8), read("sizes", np.int32), read("words", np.uint64)
-    known, counts = _summed(words[np.repeat(learned == 1, sizes)])
-    hashes, times = words & _HASH, (words >> np.uint64(48)).astype(np.int64)
-    if len(known):
-        place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        found = np.where(known[place] == hashes, counts[place], 0)
-    else:
-        found = np.zeros(len(hashes), np.int64)
-    at = np.concatenate([[0], np.cumsum(sizes)])
-    total = lambda x: (lambda c: c[at[1:]] - c[at[:-1]])(np.concatenate([[0], np.cumsum(x)]))
-    logs, n_known = total(times * np.log10(found + 1.0)), total(times * (found > 0))
-    once = np.unique(keys, return_index=True)[1] if len(keys) else np.zeros(0, np.int64)
-
-    pairs, pair_counts = _summed(read("bigrams", np.uint64))
-    grams, gram_counts = np.concatenate([known, pairs]), np.concatenate([counts, pair_counts])
-    entries, number = _entries(grams, gram_counts)
-    bits = np.zeros(max(-(-len(entries) * BITS_PER_ENTRY // 8) * 8, LEAST_BITS), bool)
-    for place in _bits(entries, number, len(bits)) if len(entries) else ():
-        bits[place] = True
-    model = pa.table({
-        "key": pa.array([None], pa.int64()), "logs": [float(counts.sum())], "known": pa.array([len(known)], pa.int64()),
-        "part": pa.array([int(table.column("part")[0].as_py())], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-    texts = pa.table({
-        "key": keys[once], "logs": logs[once], "known": pa.array(n_known[once], pa.int64()),
-        "part": pa.nulls(len(once), pa.int32()), "bits": pa.nulls(len(once), pa.binary())})
-    return pa.concat_tables([model, texts])
+def _part_model(parts: int):
+    def run(table: pa.Table) -> pa.Table:
+        """One part's exact word counts and its share of the filter."""
+        words, counts = _summed(np.frombuffer(b"".join(table.column("words").to_pylist()), np.uint64))
+        pairs, pair_counts = _summed(np.frombuffer(b"".join(table.column("bigrams").to_pylist()), np.uint64))
+        entries, number = _entries(np.concatenate([words, pairs]), np.concatenate([counts, pair_counts]))
+        bits = np.zeros(max(-(-len(entries) * BITS_PER_ENTRY // 8) * 8, LEAST_BITS), bool)
+        for place in _bits(entries, number, len(bits)) if len(entries) else ():
+            bits[place] = True
+        return pa.table({
+            "part": table.column("part")[:1], "total": pa.array([int(counts.sum())], pa.int64()), "known": pa.array([len(words)], pa.int64()),
+            "bits": [np.packbits(bits).tobytes()], "words": [_ordered(words, parts).tobytes()], "counts": [counts.astype(np.int64).tobytes()]})
+    return run
 
 
 @dataclass
-class FilterBlock:
-    """The filters of some parts of the hash space, one behind the other."""
+class ModelBlock:
+    """The filters and word counts of some parts of the hash space, one behind the other."""
 
     bits: np.ndarray
     first: np.ndarray  # bit at which each part begins
     size: np.ndarray  # bits of each part; 0 for parts of other blocks
+    words: np.ndarray  # ascending, by _ordered
+    counts: np.ndarray
+
+    def exact(self, words: np.ndarray) -> np.ndarray:
+        """Counts of word hashes; 0 outside the block."""
+        if not len(self.words):
+            return np.zeros(len(words), np.int64)
+        wanted = _ordered(words, len(self.size))
+        place = np.minimum(np.searchsorted(self.words, wanted), len(self.words) - 1)
+        return np.where(self.words[place] == wanted, self.counts[place], 0)
 
     def steps(self, hashes: np.ndarray) -> np.ndarray:
         """Steps of n-gram hashes, by probes for one after another; 0 outside the block."""
@@ -203,39 +177,45 @@ class FilterBlock:
         return steps
 
 
-def _filter_blocks(shares: Iterable[Row], parts: int) -> Iterator[FilterBlock]:
-    """The shares (part, bits) put together up to BLOCK_BYTES."""
+def _model_blocks(shares: Iterable[Row], parts: int) -> Iterator[ModelBlock]:
+    """The shares (part, bits, words, counts) put together up to BLOCK_BYTES."""
     held, total = [], 0
+    joined = lambda name, kind: np.frombuffer(b"".join(r[name] for r in held), kind)
 
-    def block() -> FilterBlock:
+    def block() -> ModelBlock:
+        held.sort(key=lambda r: r.part)
         first, size = np.zeros(parts, np.int64), np.zeros(parts, np.int64)
         own = [r.part for r in held]
         size[own] = [len(r.bits) * 8 for r in held]
         first[own] = np.cumsum(size[own]) - size[own]
-        return FilterBlock(np.frombuffer(b"".join(r.bits for r in held), np.uint8), first, size)
+        return ModelBlock(joined("bits", np.uint8), first, size, joined("words", np.uint64), joined("counts", np.int64))
 
     for share in shares:
-        if held and total + len(share.bits) > BLOCK_BYTES:
+        own = len(share.bits) + len(share.words) + len(share["counts"])
+        if held and total + own > BLOCK_BYTES:
             yield block()
             held, total = [], 0
         held.append(share)
-        total += len(share.bits)
+        total += own
     if held:
         yield block()
 
 
-def _counts(blocks: list[Broadcast], pieces: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """Rounded counts of each piece's n-gram hashes; every block is loaded once."""
-    steps = [np.zeros(len(p), np.uint8) for p in pieces]
+def _counts(blocks: list[Broadcast], pieces: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the hashes of each piece's words and bigrams: the exact counts of the words,
+    and the rounded counts of both. Every block is loaded once."""
+    exact = [np.zeros(len(words), np.int64) for words, _ in pieces]
+    steps = [np.zeros(len(words) + len(pairs), np.uint8) for words, pairs in pieces]
     for shared in blocks:
         block = shared.value
-        for hashes, found in zip(pieces, steps):
-            found += block.steps(hashes)
+        for (words, pairs), counts, found in zip(pieces, exact, steps):
+            counts += block.exact(words)
+            found += block.steps(np.concatenate([words, pairs]))
         if len(blocks) > 1:
             # A broadcast keeps what it has loaded; only one block is to be in memory.
             del block
             vars(shared).pop("_value", None)
-    return (_STEPS[s] for s in steps)
+    return ((counts, _STEPS[found]) for counts, found in zip(exact, steps))
 
 
 def _scores(counts: np.ndarray, back: np.ndarray, at: np.ndarray, total: int, distinct: int) -> np.ndarray:
@@ -265,31 +245,33 @@ def scored_texts(docs: DataFrame, learned: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce(F.col(learned), F.lit(False)).alias("learned"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = (
-        docs.select("text", "learned")
-        .mapInArrow(_count_blocks(parts), "part int, keys binary, learned binary, sizes binary, words binary, bigrams binary")
-        .groupBy("part").applyInArrow(_part_model, "key bigint, logs double, known bigint, part int, bits binary")
+    models = (
+        docs.where("learned").select("text")
+        .mapInArrow(_count_blocks(parts), "part int, words binary, bigrams binary")
+        .groupBy("part").applyInArrow(_part_model(parts), "part int, total bigint, known bigint, bits binary, words binary, counts binary")
         .checkpoint()
     )
-    models = found.where("part is not null")
-    total, distinct = (int(n or 0) for n in models.agg(F.sum("logs"), F.sum("known")).first())
-    shares = models.select("part", "bits").toLocalIterator()
-    blocks = [spark.sparkContext.broadcast(b) for b in _filter_blocks(shares, parts)]
+    total, distinct = (int(n or 0) for n in models.agg(F.sum("total"), F.sum("known")).first())
+    shares = models.select("part", "bits", "words", "counts").toLocalIterator()
+    blocks = [spark.sparkContext.broadcast(b) for b in _model_blocks(shares, parts)]
+    size = np.log10(total + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
 
         def scored() -> Iterator[pa.RecordBatch]:
-            for (ids, key, at, back, _), counts in zip(held, _counts(blocks, [h[-1] for h in held])):
+            for (ids, at, back, _), (exact, counts) in zip(held, _counts(blocks, [h[-1] for h in held])):
+                # Every text has a token, its end.
+                known, logs = (np.add.reduceat(x[back], at[:-1]) for x in ((exact > 0).astype(np.int64), np.log10(exact + 1.0)))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(key), pa.array(np.diff(at)), pa.array(_scores(counts, back, at, total, distinct))],
-                    names=["doc_id", "key", "n_tokens", "score"])
+                    [ids, pa.array(np.diff(at)), pa.array(known), pa.array(logs - np.diff(at) * size), pa.array(_scores(counts, back, at, total, distinct))],
+                    names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
         for batch in batches:
             for piece in slices(batch, "text"):
                 words, at = tokens(piece.column("text"))
                 single, back = np.unique(words, return_inverse=True)
-                held.append((piece.column("doc_id"), text_key(words, at), at, back.astype(np.int32), np.concatenate([single, _bigrams(words, at)])))
+                held.append((piece.column("doc_id"), at, back.astype(np.int32), (single, _bigrams(words, at))))
                 count += len(words)
                 if len(blocks) < 2 or count > HELD_TOKENS:
                     yield from scored()
@@ -297,13 +279,9 @@ def scored_texts(docs: DataFrame, learned: str) -> DataFrame:
         if held:
             yield from scored()
 
-    sums = found.where("part is null").groupBy("key").agg(F.sum("logs").alias("logs"), F.sum("known").alias("n_known"))
-    size = float(np.log10(total + distinct + 1))
     scores = docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key bigint, n_tokens bigint, score double")
-    return scores.join(sums, "key").select(
-        "doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * size).alias("base_score"), "score")
+        score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scores.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +205,24 @@ def test_base_scores_are_exact(spark, texts, held_out):
         assert math.isclose(r.base_score, expected, rel_tol=1e-9) and r.score < 0
 
 
+def test_counting_gives_one_row_for_each_part():
+    texts = pa.RecordBatch.from_pydict({"text": [f"w{i} w{i + 1} w" for i in range(50)], "learned": [True] * 50})
+    counted = pa.Table.from_batches(language_model._count_blocks(3)(iter([texts])))
+    parts = [language_model._part_model(3)(counted.filter(pa.compute.equal(counted["part"], p))) for p in range(3)]
+    assert [p.num_rows for p in parts] == [1, 1, 1]
+    assert sum(p["total"][0].as_py() for p in parts) == 200 and sum(p["known"][0].as_py() for p in parts) == 53
+
+
+def test_base_scores_do_not_depend_on_the_blocks(spark, monkeypatch):
+    texts = [" ".join(WORDS[i: i + 60]) for i in range(0, 400, 40)] + ["w1 w0 unseen", None]
+    docs = texts_frame(spark, texts).withColumn("learned", F.col("doc_id") < 10)
+    base = lambda: {r.doc_id: (r.n_known, r.base_score) for r in language_model.scored_texts(docs, "learned").collect()}
+    whole = base()
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(language_model, "HELD_TOKENS", 50)
+    assert base() == whole and whole[10][0] == 3
+
+
 def test_language_model_keeps_every_ngram(spark, monkeypatch):
     texts = [" ".join(WORDS[i: i + 40]) for i in range(0, 400, 40)] + ["w1 w0", None]
     docs = texts_frame(spark, texts).withColumn("learned", F.lit(True))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.sheet import SHEET_COLUMNS, map_na
+from quarry.sources.csv_records import csv_records
 
 FILLER_COLUMNS = ["col_8", "col_9"]
 SHEET_CSV_COLUMNS = SHEET_COLUMNS + FILLER_COLUMNS
@@ -17,6 +19,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: For single records: line breaks are part of a field and stay as they are.
+RECORD_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "lineSep": "\n", "mode": "PERMISSIVE"}
 
 
 def sheet_schema(columns: list[str] = SHEET_CSV_COLUMNS) -> T.StructType:
@@ -28,16 +32,18 @@ def read_order_csv(spark: SparkSession, path: str, header: bool, columns: list[s
     """Read sheet files by position with an all-string schema; short lines are
     padded with NULLs, extra fields ignored, NA strings become NULL.
 
-    ``multi_line`` keeps quoted line breaks inside a field; each file is then
-    read by one task, so land large sheets as many files.
+    ``multi_line`` keeps quoted line breaks inside a field; a large file is
+    still read by many tasks.
     """
+    if multi_line:
+        fields = F.from_csv("value", sheet_schema(columns).toDDL(), RECORD_OPTIONS)
+        return map_na(csv_records(spark, path, header).select(fields.alias("fields")).select("fields.*"))
     raw = (
         spark.read.schema(sheet_schema(columns))
         .options(**CSV_OPTIONS)
         .option("header", str(header).lower())
         .option("enforceSchema", "true")
         .option("mode", "PERMISSIVE")
-        .option("multiLine", str(multi_line).lower())
         .csv(path)
     )
     return map_na(raw)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,12 +71,17 @@ _TYPE_NAMES = {
 def infer_csv_types(spark: SparkSession, path: str) -> DataFrame:
     """(position, column_name, data_type) of a headed CSV, inferred over every
     value of the file; a column without values is string."""
+    names = spark.read.options(**CSV_OPTIONS).option("header", "true").option("multiLine", "true").csv(path).columns
+    # Spark drops every line that equals the header, so this one is like no line of the file.
+    mark = uuid.uuid4().hex
+    header = spark.sparkContext.parallelize([",".join(f"{mark}-{i}" for i in range(len(names)))], 1)
+    records = csv_records(spark, path, header=True).rdd.map(lambda r: r.value)
     inferred = (
-        spark.read.options(**CSV_OPTIONS).option("header", "true").option("inferSchema", "true")
-        .option("samplingRatio", "1.0").option("multiLine", "true").csv(path)
+        spark.read.options(**RECORD_OPTIONS).option("header", "true").option("inferSchema", "true")
+        .option("samplingRatio", "1.0").csv(header.union(records))
     )
     rows = [
-        (i + 1, f.name, _TYPE_NAMES.get(type(f.dataType), "string"))
-        for i, f in enumerate(inferred.schema.fields)
+        (i + 1, name, _TYPE_NAMES.get(type(f.dataType), "string"))
+        for i, (name, f) in enumerate(zip(names, inferred.schema.fields))
     ]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")

@@ -31,6 +31,8 @@ from quarry.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 #: Words, and table entries, that one Python worker remembers before it starts anew.
 REMEMBERED = 600_000
+#: No more stay from one batch of texts to the next, since a worker that waits or does other work holds them too.
+KEPT = 50_000
 #: Longer prefixes are not shared between words.
 SHARED_LETTERS = 40
 
@@ -147,6 +149,15 @@ class Tokenizer:
             out += [known(w) or self._new_word(w) for w in re.split(r"[ \n]+", part)]
         return b"".join(out)
 
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """The token ids of each text; a null text has none. Of what was remembered
+        about words only little stays afterwards."""
+        tokens = pa.array([self.encode(t.as_py() or "") for t in texts], pa.binary())
+        for known in (self.words, self.table, self.lifetime):
+            if len(known) > KEPT:
+                known.clear()
+        return tokens
+
     def decode(self, ids: bytes) -> str:
         """The labels of the tokens, separated by blanks."""
         return " ".join(map(self.label.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -172,8 +183,7 @@ def with_tokens(docs: DataFrame, vocabulary: str, text: str = "text", out: str =
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        tokenizer = compiled(shared.value)
-        return pa.array([tokenizer.encode(t.as_py() or "") for t in texts], pa.binary())
+        return compiled(shared.value).encode_all(texts)
 
     return docs.withColumn(out, encode(F.col(text).cast("string")))
 

@@ -200,8 +200,10 @@ def _shared(table: pa.Table) -> pa.Table:
         if kind is np.uint32:
             # All rows of a key with a part have the same one.
             order = np.argsort(signature, kind="stable")
-            order = order[_runs(signature[order])[1] > 1]
-            signature = signature[order].astype(np.uint64) | np.uint64(int(parts.max()) << 32 if rows.any() else 0)
+            signature = signature[order]
+            again = signature[1:] == signature[:-1]
+            several = np.append(again, False)[: len(order)] | np.append(False, again)[: len(order)]
+            order, signature = order[several], signature[several].astype(np.uint64) | np.uint64(int(parts.max()) << 32 if rows.any() else 0)
         entry = np.searchsorted(np.cumsum(counts), order, "right")
         out.append((signature, column("docs", np.int64, rows)[entry], column("spares", np.int32, rows)[entry]))
     signature, doc, spare = (np.concatenate(x) for x in zip(*out))
